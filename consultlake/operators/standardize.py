@@ -53,8 +53,8 @@ def project_agency_rule(url: Column, parent_id: Column, tags: Column,
     return rule_number(rules, {"url": url, "parent_id": parent_id, "tags": tags})
 
 
-def standardize_flat(records: DataFrame) -> DataFrame:
-    """Flat-feed records in the common schema, all statuses kept."""
+def standardize_flat(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Flat-feed records in the common schema, all statuses kept; ``extra`` columns carried along."""
     return records.select(
         "body_id", "position", "run_id", "portal_id", "id",
         F.lit(presets.FLAT_FAMILY).alias("source"),
@@ -67,6 +67,7 @@ def standardize_flat(records: DataFrame) -> DataFrame:
         "url",
         lenient_date(F.col("startdate")).alias("publishdate"),
         lenient_date(F.col("enddate")).alias("expirydate"),
+        *extra,
     )
 
 
@@ -75,8 +76,8 @@ def with_tags(projects: DataFrame) -> DataFrame:
     return projects.withColumn("tags", join_tags(F.col("tag_list")))
 
 
-def standardize_projects(records: DataFrame) -> DataFrame:
-    """Project records in the common schema, all statuses kept."""
+def standardize_projects(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Project records in the common schema, all statuses kept; ``extra`` columns carried along."""
     tagged = with_tags(records)
     return tagged.select(
         "body_id", "position", "run_id", "portal_id", "id",
@@ -89,4 +90,5 @@ def standardize_projects(records: DataFrame) -> DataFrame:
         "url",
         lenient_date(F.col("published_at")).alias("publishdate"),
         F.lit(None).cast("date").alias("expirydate"),
+        *extra,
     )

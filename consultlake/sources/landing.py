@@ -8,6 +8,8 @@ parsed in the JVM with an explicit schema and exploded to one row per element, k
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,31 +44,40 @@ FLAT_FIELD_MAP_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 BODY_KEYS = ("body_id", "run_id", "portal_id")
 
 
-def check_bodies(bodies: DataFrame, kind: str) -> DataFrame:
-    """Add ``problem``: the first failed check of each body, null when it is valid."""
-    return spread(bodies).withColumn("problem", body_problem(F.col("http_status"), F.col("body"), kind))
+def check_bodies(bodies: DataFrame, kind: str, spread_small: bool = True) -> DataFrame:
+    """Add ``problem``: the first failed check of each body, null when it is valid.
+
+    ``spread_small`` spreads a scan with fewer splits than cores before parsing; streaming plans,
+    whose partitions are decided per micro-batch, pass False.
+    """
+    if spread_small:
+        bodies = spread(bodies)
+    return bodies.withColumn("problem", body_problem(F.col("http_status"), F.col("body"), kind))
 
 
 def valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNull())
 
 
-def land_flat_records(checked_feeds: DataFrame) -> DataFrame:
-    """One row per element of every valid flat-feed array, fields as landed text."""
+def land_flat_records(checked_feeds: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per element of every valid flat-feed array, fields as landed text.
+
+    ``extra`` names body columns (such as ``fetched_at``) to carry onto every record.
+    """
     exploded = valid(checked_feeds).select(
-        *BODY_KEYS, F.posexplode(F.from_json("body", FLAT_FEED_SCHEMA)).alias("position", "r"))
+        *BODY_KEYS, *extra, F.posexplode(F.from_json("body", FLAT_FEED_SCHEMA)).alias("position", "r"))
     return exploded.select(
         "body_id", F.col("position").cast("int").alias("position"), "run_id", "portal_id",
-        *[F.col("r")[f].alias(f) for f in FLAT_FIELDS])
+        *[F.col("r")[f].alias(f) for f in FLAT_FIELDS], *extra)
 
 
-def land_project_records(checked_pages: DataFrame, portals: DataFrame) -> DataFrame:
+def land_project_records(checked_pages: DataFrame, portals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per element of every valid envelope's ``data`` array, with the nine raw columns.
 
     ``portal`` is looked up in the portal registry, a small dimension table that Spark broadcasts.
     """
     exploded = valid(checked_pages).select(
-        *BODY_KEYS,
+        *BODY_KEYS, *extra,
         F.posexplode(F.from_json("body", PROJECT_ENVELOPE_SCHEMA)["data"]).alias("position", "p"))
     attrs = F.col("p.attributes")
     records = exploded.select(
@@ -79,10 +90,11 @@ def land_project_records(checked_pages: DataFrame, portals: DataFrame) -> DataFr
         attrs["published-at"].alias("published_at"),
         attrs["project-tag-list"].alias("tag_list"),
         attrs["parent-id"].alias("parent_id"),
+        *extra,
     )
     return records.join(portals.select("portal_id", "portal"), "portal_id", "left").select(
         "body_id", "position", "run_id", "portal_id", "id", "name", "description", "state", "url",
-        "published_at", "tag_list", "parent_id", "portal")
+        "published_at", "tag_list", "parent_id", "portal", *extra)
 
 
 def page_totals(checked_pages: DataFrame) -> DataFrame:
