@@ -1,0 +1,3 @@
+-- uses: landed
+SELECT run_id, source, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM consolidated WHERE run_id IN (SELECT run_id FROM completed)

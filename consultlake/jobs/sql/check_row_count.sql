@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT c.run_id, count(k.run_id) AS "rows", count(k.run_id) BETWEEN 10 AND 50000 AS within
+FROM completed c LEFT JOIN consolidated k ON k.run_id = c.run_id
+GROUP BY c.run_id

@@ -1,0 +1,3 @@
+-- uses: landed
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM consolidated WHERE run_id = (SELECT run_id FROM latest)

@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT run_id, source, status, count(*) AS "rows"
+FROM std WHERE status IS NULL OR status NOT IN ('open', 'closed')
+GROUP BY run_id, source, status

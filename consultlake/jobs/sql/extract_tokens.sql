@@ -1,0 +1,6 @@
+-- uses: landed
+SELECT page_id, run_id, portal_id,
+       CASE WHEN http_status = 200 AND content IS NOT NULL THEN
+         coalesce(nullif(regexp_extract(content, 'eyJ[A-Za-z0-9._-]+', 0), ''),
+                  nullif(regexp_extract(content, 'data-thunder="([^"]*)"', 1), '')) END AS token
+FROM hp

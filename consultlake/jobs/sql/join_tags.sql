@@ -1,0 +1,2 @@
+-- uses: landed
+SELECT body_id, position, tags FROM ptag

@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT k.run_id, c.started_at, k.source, k.status, count(*) AS "rows"
+FROM consolidated k JOIN completed c ON c.run_id = k.run_id
+GROUP BY ALL

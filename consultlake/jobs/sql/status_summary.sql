@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT source, status, count(*) AS "rows"
+FROM consolidated WHERE run_id = (SELECT run_id FROM latest)
+GROUP BY source, status ORDER BY source, status
