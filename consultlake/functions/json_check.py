@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Reasons, in the order they are tested.
 HTTP_STATUS = "http_status"
@@ -51,14 +52,14 @@ def json_problem(text, kind: str):
     return None if _shape_ok(value, kind) else SHAPE
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _feed_problem(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: json_problem(t, FEED), na_action=None)
+    return text.map(lambda t: json_problem(t, FEED))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _project_problem(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: json_problem(t, PROJECT), na_action=None)
+    return text.map(lambda t: json_problem(t, PROJECT))
 
 
 def body_problem(http_status: Column, body: Column, kind: str) -> Column:
