@@ -13,7 +13,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -28,13 +27,14 @@ def export_csv(df: DataFrame, path: str) -> None:
     Fields are quoted with '"' and quotes doubled, never trimmed. NULL is written as ``\\N``, so
     a text consisting of exactly those two characters reads back as NULL.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("emptyValue", '""').option("quoteAll", "true").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an :func:`export_csv` folder back with its schema."""
     return (spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
-            .option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path))
+            .option("emptyValue", "").option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def archive(df: DataFrame, path: str, compression: str = "zstd") -> None:

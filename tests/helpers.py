@@ -72,3 +72,16 @@ def norm(v):
 
 def bag(rows):
     return collections.Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def write_parts(folder, name, parts):
+    """Write ``name`` as a folder of Parquet files, one per list of rows, in order."""
+    schema = SCHEMAS[name]
+    path = os.path.join(folder, f"{name}.parquet")
+    os.makedirs(path, exist_ok=True)
+    for i, rows in enumerate(parts):
+        cols = list(zip(*rows)) if rows else [[] for _ in schema]
+        table = pa.table({f.name: pa.array(list(c), type=f.type) for f, c in zip(schema, cols)}, schema=schema)
+        pq.write_table(table, os.path.join(path, f"part-{i:05d}.parquet"))
+        stamp = 1_700_000_000 + i
+        os.utime(os.path.join(path, f"part-{i:05d}.parquet"), (stamp, stamp))
