@@ -90,18 +90,22 @@ def listing_changes_latest(spark: SparkSession, folder: str) -> DataFrame:
 def current_listings_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per listing, upserting each completed run in run order into a keyed table.
 
-    Each run's rows are parsed with the run pushed into the scans, merged into the previous
-    version and written as a new version of a :class:`SnapshotStore`, which cuts the lineage.
+    The completed runs' standardised rows are parsed once and written partitioned by run; each run
+    is then read back by partition, merged into the previous version and written as a new version
+    of a :class:`SnapshotStore`, which also cuts the lineage between runs.
     """
-    c = Collection(spark, folder)
-    order = completed_runs(c.manifests()).orderBy("started_at", "run_id").collect()
-    store = SnapshotStore(spark, new_work_dir(spark, "current_listings"))
+    runs, c = _completed(Collection(spark, folder))
+    order = runs.orderBy("started_at", "run_id").collect()
+    work = new_work_dir(spark, "current_listings")
+    staged = f"{work}/runs"
+    sighted = hist.sightings(c.standardized(), runs)
+    sighted.write.partitionBy("run_id").parquet(staged)
+    store = SnapshotStore(spark, f"{work}/table")
     current = None
     for run in order:
-        rows = (c.for_runs([run["run_id"]]).standardized().where(F.col("id").isNotNull())
-                .withColumn("started_at", F.lit(run["started_at"]).cast("timestamp")))
+        rows = spark.read.parquet(staged).where(F.col("run_id") == run["run_id"])
         merged = hist.best_rows(rows) if current is None else hist.merge_run(current, rows)
-        store.replace(merged.select(*hist.CURRENT_COLUMNS))
+        store.replace(merged.select(*hist.CURRENT_COLUMNS), run_id=run["run_id"])
         current = store.current()
     if current is None:
         return spark.createDataFrame([], hist.CURRENT_SCHEMA)

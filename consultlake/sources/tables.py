@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Up to this many repeated ids are removed with a broadcast drop list; beyond it a shuffle
+# Up to this many repeated ids are removed with broadcast lists; beyond it a shuffle
 # de-duplication takes over. Each entry holds an id, a file path and a row index.
 MAX_BROADCAST_REPEATS = 2_000_000
 
@@ -40,39 +40,26 @@ class Tables:
 def drop_copies(raw: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """Keep one row per ``key`` of a file scan whose equal-key rows are exact copies.
 
-    Only the key column and each row's file position are aggregated, so the (large) body text stays
-    where it was read. The positions of the surplus copies form a drop list that is broadcast when
-    it is small, which is the normal case for retries; otherwise a regular de-duplication runs.
+    Only key columns travel: a hash aggregation counts rows per key (map-side combined), and the
+    few repeated keys are counted on the driver. When that count is within ``max_broadcast`` the
+    repeated keys are broadcast, the first file position of each is found among their rows only,
+    and surplus copies are dropped map-side, so the (large) body text stays where it was read.
+    Beyond the bound a regular shuffle de-duplication runs.
     """
     columns = raw.columns
-    position = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
-    keep = (
-        raw.select(key, position.alias("_pos"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_pos").alias("_keep"))
-        .where(F.col("_copies") > 1)
-        .select(key, "_keep")
-    )
-    repeated = keep.count()
-    if repeated == 0:
+    repeated = (raw.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(key))
+    n = repeated.count()
+    if n == 0:
         return raw
-    if repeated > max_broadcast:
+    if n > max_broadcast:
         return raw.dropDuplicates([key])
+    position = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+    keep = (raw.select(key, position.alias("_pos")).join(F.broadcast(repeated), key, "left_semi")
+            .groupBy(key).agg(F.min("_pos").alias("_keep")))
     tagged = raw.select("*", position.alias("_pos"))
     return (
         tagged.join(F.broadcast(keep), key, "left")
         .where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep")))
         .select(*columns)
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A large archive already arrives in many splits and is left alone; a small one that fits a single
-    split would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
