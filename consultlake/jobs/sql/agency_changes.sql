@@ -1,0 +1,9 @@
+-- uses: landed
+, per_run AS (
+  SELECT s.source, s.portal_id, s.id, s.run_id, c.started_at, min(s.agency) AS agency
+  FROM std s JOIN completed c ON c.run_id = s.run_id WHERE s.id IS NOT NULL GROUP BY ALL),
+seq AS (
+  SELECT *, lag(run_id) OVER w AS previous_run_id, lag(agency) OVER w AS old_agency
+  FROM per_run WINDOW w AS (PARTITION BY source, portal_id, id ORDER BY started_at, run_id))
+SELECT source, portal_id, id, run_id, old_agency, agency AS new_agency
+FROM seq WHERE previous_run_id IS NOT NULL AND agency <> old_agency

@@ -1,0 +1,17 @@
+-- uses: landed
+, ruled AS (
+  SELECT p.run_id, s.agency,
+         CASE WHEN p.url ILIKE '%engageagric.engagementhq.com%' OR p.url ILIKE '%yoursay.dpird.wa.gov.au%' THEN 1
+              WHEN p.url ILIKE '%haveyoursaywa.engagementhq.com%' THEN 2
+              WHEN p.parent_id = '38135' OR p.tags ILIKE '%dot%' OR p.tags ILIKE '%dtmi%' OR p.tags ILIKE '%taxi%'
+                   OR p.tags ILIKE '%charter%' OR p.tags ILIKE '%on-demand%' OR p.tags ILIKE '%passenger transport%'
+                THEN 3
+              WHEN p.parent_id = '37726' OR p.tags ILIKE '%mrwa%' OR p.tags ILIKE '%main roads%'
+                   OR p.tags ILIKE '%hvs%' OR p.tags ILIKE '%heavy vehicle%' THEN 4
+              WHEN p.parent_id = '38267' OR p.tags ILIKE '%metronet%' THEN 5
+              WHEN p.parent_id = '37724' OR p.tags ILIKE '%westport%' THEN 6
+              WHEN p.parent_id = '37725' OR p.tags ILIKE '%transperth%' THEN 7
+              WHEN p.tags ILIKE '%pta%' THEN 8
+              ELSE 9 END AS rule
+  FROM ptag p JOIN sproj s ON s.body_id = p.body_id AND s.position = p.position)
+SELECT run_id, rule, min(agency) AS agency, count(*) AS records FROM ruled GROUP BY run_id, rule

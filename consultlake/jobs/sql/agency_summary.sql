@@ -1,0 +1,3 @@
+-- uses: landed
+SELECT agency, source, status, count(*) AS "rows"
+FROM consolidated WHERE run_id = (SELECT run_id FROM latest) GROUP BY agency, source, status

@@ -1,0 +1,9 @@
+-- uses: landed
+, sighted AS (
+  SELECT s.*, c.started_at FROM std s JOIN completed c ON c.run_id = s.run_id WHERE s.id IS NOT NULL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY source, portal_id, id
+                               ORDER BY started_at DESC, run_id DESC, body_id, position) AS rk
+  FROM sighted)
+SELECT source, portal_id, id, run_id, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM best WHERE rk = 1

@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT run_id, source, count(*) AS "rows", count(*) FILTER (WHERE publishdate IS NULL) AS no_publishdate,
+       count(*) FILTER (WHERE expirydate IS NULL) AS no_expirydate
+FROM consolidated WHERE run_id IN (SELECT run_id FROM completed) GROUP BY run_id, source

@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate, count(*) AS copies
+FROM consolidated WHERE run_id = (SELECT run_id FROM latest)
+GROUP BY ALL HAVING count(*) >= 2

@@ -1,0 +1,7 @@
+-- uses: landed
+, start_day AS (
+  SELECT CAST(timezone('UTC', started_at) AS DATE) AS d FROM run_manifests WHERE outcome = 'complete'
+  ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM consolidated WHERE run_id = (SELECT run_id FROM latest)
+  AND status = 'open' AND expirydate < (SELECT d FROM start_day)

@@ -1,0 +1,22 @@
+-- uses: landed
+, tok AS (
+  SELECT run_id, portal_id,
+         CASE WHEN http_status = 200 AND content IS NOT NULL THEN
+           coalesce(nullif(regexp_extract(content, 'eyJ[A-Za-z0-9._-]+', 0), ''),
+                    nullif(regexp_extract(content, 'data-thunder="([^"]*)"', 1), '')) END AS token
+  FROM hp),
+pairs AS (SELECT run_id, portal_id FROM hp UNION SELECT run_id, portal_id FROM pb),
+no_token AS (
+  SELECT DISTINCT p.run_id FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM tok t WHERE t.run_id = p.run_id AND t.portal_id = p.portal_id
+                    AND t.token IS NOT NULL AND t.token <> '')),
+bad AS (SELECT run_id FROM fchk WHERE problem IS NOT NULL UNION SELECT run_id FROM pchk WHERE problem IS NOT NULL),
+counts AS (SELECT run_id, count(*) AS n FROM consolidated GROUP BY run_id),
+runs AS (SELECT run_id, bool_or(outcome = 'complete') AS complete FROM run_manifests GROUP BY run_id),
+g AS (
+  SELECT r.run_id, r.complete, r.run_id NOT IN (SELECT run_id FROM no_token) AS tokens_ok,
+         r.run_id NOT IN (SELECT run_id FROM bad) AS bodies_ok, coalesce(c.n, 0) AS "rows"
+  FROM runs r LEFT JOIN counts c ON c.run_id = r.run_id)
+SELECT run_id, tokens_ok, bodies_ok, "rows", "rows" BETWEEN 10 AND 50000 AS within,
+       complete AND tokens_ok AND bodies_ok AND "rows" BETWEEN 10 AND 50000 AS would_publish
+FROM g

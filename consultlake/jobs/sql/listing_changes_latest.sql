@@ -1,0 +1,13 @@
+-- uses: landed
+, ranked AS (
+  SELECT run_id, row_number() OVER (ORDER BY max(started_at) DESC, run_id DESC) AS rk
+  FROM run_manifests WHERE outcome = 'complete' GROUP BY run_id),
+l AS (SELECT run_id FROM ranked WHERE rk = 1),
+p AS (SELECT run_id FROM ranked WHERE rk = 2),
+keys AS (
+  SELECT source, portal_id, id, bool_or(run_id = (SELECT run_id FROM l)) AS in_l,
+         bool_or(run_id = (SELECT run_id FROM p)) AS in_p
+  FROM std WHERE id IS NOT NULL AND run_id IN (SELECT run_id FROM l UNION ALL SELECT run_id FROM p)
+  GROUP BY ALL)
+SELECT source, portal_id, id, CASE WHEN in_l THEN 'added' ELSE 'removed' END AS change
+FROM keys WHERE (SELECT count(*) FROM p) = 1 AND in_l <> in_p

@@ -1,0 +1,7 @@
+-- uses: landed
+, per_run AS (
+  SELECT s.source, s.portal_id, s.id, s.run_id, c.started_at, min(s.status) AS status
+  FROM std s JOIN completed c ON c.run_id = s.run_id WHERE s.id IS NOT NULL GROUP BY ALL)
+SELECT source, portal_id, id, min(started_at) AS first_seen, max(started_at) AS last_seen,
+       count(DISTINCT run_id) AS runs, arg_max(status, (started_at, run_id)) AS last_status
+FROM per_run GROUP BY source, portal_id, id

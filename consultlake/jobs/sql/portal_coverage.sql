@@ -1,0 +1,10 @@
+-- uses: landed
+, bodies AS (SELECT run_id, portal_id, problem FROM fchk UNION ALL SELECT run_id, portal_id, problem FROM pchk),
+b AS (SELECT run_id, portal_id, count(*) AS landed, count(*) FILTER (WHERE problem IS NULL) AS valid
+      FROM bodies GROUP BY ALL),
+contributed AS (SELECT DISTINCT run_id, portal_id FROM std WHERE status IN ('open', 'closed'))
+SELECT c.run_id, po.portal_id, po.family,
+       CASE WHEN b.landed IS NULL THEN 'no_body' WHEN b.valid = 0 THEN 'invalid' ELSE 'no_rows' END AS reason
+FROM completed c CROSS JOIN portals po
+LEFT JOIN b ON b.run_id = c.run_id AND b.portal_id = po.portal_id
+WHERE NOT EXISTS (SELECT 1 FROM contributed k WHERE k.run_id = c.run_id AND k.portal_id = po.portal_id)

@@ -1,0 +1,19 @@
+-- uses: landed
+, tok AS (
+  SELECT run_id, portal_id,
+         bool_or(CASE WHEN http_status = 200 AND content IS NOT NULL THEN
+           coalesce(nullif(regexp_extract(content, 'eyJ[A-Za-z0-9._-]+', 0), ''),
+                    nullif(regexp_extract(content, 'data-thunder="([^"]*)"', 1), '')) END IS NOT NULL) AS has_token
+  FROM hp GROUP BY run_id, portal_id),
+bodies AS (SELECT run_id, portal_id, problem FROM fchk UNION ALL SELECT run_id, portal_id, problem FROM pchk),
+b AS (SELECT run_id, portal_id, count(*) AS bodies, count(problem) AS invalid_bodies FROM bodies GROUP BY ALL),
+r AS (SELECT run_id, portal_id, count(*) AS records FROM (
+        SELECT run_id, portal_id FROM flat UNION ALL SELECT run_id, portal_id FROM proj) GROUP BY ALL),
+pairs AS (SELECT run_id, portal_id FROM bodies UNION SELECT run_id, portal_id FROM hp)
+SELECT p.run_id, p.portal_id, po.family, coalesce(b.bodies, 0) AS bodies,
+       coalesce(b.invalid_bodies, 0) AS invalid_bodies, coalesce(r.records, 0) AS records,
+       CASE WHEN po.family = 'engagementhq' THEN coalesce(t.has_token, false) END AS has_token
+FROM pairs p LEFT JOIN portals po ON po.portal_id = p.portal_id
+LEFT JOIN b ON b.run_id = p.run_id AND b.portal_id = p.portal_id
+LEFT JOIN r ON r.run_id = p.run_id AND r.portal_id = p.portal_id
+LEFT JOIN tok t ON t.run_id = p.run_id AND t.portal_id = p.portal_id

@@ -1,0 +1,8 @@
+-- uses: landed
+, counts AS (
+  SELECT run_id, portal_id, count(*) FILTER (WHERE status = 'open') AS open,
+         count(*) FILTER (WHERE status = 'closed') AS closed
+  FROM std GROUP BY run_id, portal_id)
+SELECT c.run_id, po.portal_id, po.family, coalesce(k.open, 0) AS open, coalesce(k.closed, 0) AS closed
+FROM completed c CROSS JOIN portals po
+LEFT JOIN counts k ON k.run_id = c.run_id AND k.portal_id = po.portal_id

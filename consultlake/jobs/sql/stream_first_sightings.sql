@@ -1,0 +1,7 @@
+-- uses: landed
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, portal_id, id ORDER BY fetched_at, body_id, position) AS rk
+  FROM std WHERE id IS NOT NULL)
+SELECT source, portal_id, id, fetched_at AS first_fetched_at, body_id AS first_body_id, run_id AS first_run_id,
+       status, name
+FROM ranked WHERE rk = 1

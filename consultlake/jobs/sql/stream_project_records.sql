@@ -1,0 +1,4 @@
+-- uses: landed
+SELECT body_id, position, run_id, portal_id, id, source, name, description, status, agency, tags, region, url,
+       publishdate, expirydate
+FROM sproj

@@ -1,0 +1,3 @@
+-- uses: landed
+SELECT run_id, source, status, count(*) AS "rows" FROM std WHERE status IN ('open', 'closed')
+GROUP BY run_id, source, status

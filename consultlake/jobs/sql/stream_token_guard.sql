@@ -1,0 +1,7 @@
+-- uses: landed
+SELECT run_id, portal_id,
+       bool_or(CASE WHEN http_status = 200 AND content IS NOT NULL THEN
+         coalesce(nullif(regexp_extract(content, 'eyJ[A-Za-z0-9._-]+', 0), ''),
+                  nullif(regexp_extract(content, 'data-thunder="([^"]*)"', 1), '')) END IS NOT NULL) AS has_token,
+       count(DISTINCT page_id) AS pages
+FROM hp GROUP BY run_id, portal_id

@@ -1,0 +1,6 @@
+-- uses: landed
+, rows_l AS (
+  SELECT p.tag_list FROM ptag p JOIN sproj s ON s.body_id = p.body_id AND s.position = p.position
+  WHERE p.run_id = (SELECT run_id FROM latest) AND s.status IN ('open', 'closed')),
+tags AS (SELECT unnest(list_distinct(list_filter(tag_list, lambda x: x IS NOT NULL))) AS tag FROM rows_l)
+SELECT tag, count(*) AS listings FROM tags GROUP BY tag

@@ -1,0 +1,11 @@
+-- uses: landed
+, new_rows AS (
+  SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate, 1 AS n, 0 AS o
+  FROM consolidated WHERE run_id = (SELECT run_id FROM latest)),
+old_rows AS (
+  SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate, 0 AS n, 1 AS o
+  FROM published_listings)
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate,
+       sum(n)::BIGINT AS new_copies, sum(o)::BIGINT AS old_copies
+FROM (SELECT * FROM new_rows UNION ALL SELECT * FROM old_rows)
+GROUP BY ALL HAVING sum(n) <> sum(o)
