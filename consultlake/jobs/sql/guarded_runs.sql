@@ -1,0 +1,18 @@
+-- Shared continuation of landed.sql: per run with a manifest, whether every guard passes.
+, tok AS (
+  SELECT run_id, portal_id,
+         CASE WHEN http_status = 200 AND content IS NOT NULL THEN
+           coalesce(nullif(regexp_extract(content, 'eyJ[A-Za-z0-9._-]+', 0), ''),
+                    nullif(regexp_extract(content, 'data-thunder="([^"]*)"', 1), '')) END AS token
+  FROM hp),
+pairs AS (SELECT run_id, portal_id FROM hp UNION SELECT run_id, portal_id FROM pb),
+no_token AS (
+  SELECT DISTINCT p.run_id FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM tok t WHERE t.run_id = p.run_id AND t.portal_id = p.portal_id
+                    AND t.token IS NOT NULL AND t.token <> '')),
+bad AS (SELECT run_id FROM fchk WHERE problem IS NOT NULL UNION SELECT run_id FROM pchk WHERE problem IS NOT NULL),
+counts AS (SELECT run_id, count(*) AS n FROM consolidated GROUP BY run_id),
+passing AS (
+  SELECT c.run_id, c.started_at FROM completed c LEFT JOIN counts k ON k.run_id = c.run_id
+  WHERE c.run_id NOT IN (SELECT run_id FROM no_token) AND c.run_id NOT IN (SELECT run_id FROM bad)
+    AND coalesce(k.n, 0) BETWEEN 10 AND 50000)

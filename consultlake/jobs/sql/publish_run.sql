@@ -1,0 +1,7 @@
+-- uses: landed, guarded_runs
+, chosen AS (SELECT run_id FROM latest WHERE run_id IN (SELECT run_id FROM passing))
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM consolidated WHERE run_id IN (SELECT run_id FROM chosen)
+UNION ALL
+SELECT source, name, description, status, agency, tags, region, url, publishdate, expirydate
+FROM published_listings WHERE NOT EXISTS (SELECT 1 FROM chosen)
