@@ -138,8 +138,7 @@ def portal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     ids = [r["run_id"] for r in runs.collect()]
     c = c.for_runs(ids)
     portals = c.portals().select("portal_id", "family")
-    # The registry is a fixed, small dimension table: every completed run is paired with it.
-    grid = runs.crossJoin(F.broadcast(portals))
+    grid = audits.run_portal_grid(runs.select("run_id"), portals)
     bodies = audits.tagged_bodies(c.feed_bodies(), c.project_pages(), "body_id", "run_id", "portal_id")
     landed = bodies.groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("_landed"))
     bad = c.quarantine().groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("_bad"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consultlake.operators import history as hist
+from consultlake.operators.audits import run_portal_grid
 from consultlake.operators import reports
 from consultlake.operators.consolidate import published_rows
 from consultlake.operators.runs import completed_runs, last_two_complete_runs
@@ -122,8 +123,7 @@ def portal_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Open and closed listings per completed run and portal, zero included."""
     runs, c = _completed(Collection(spark, folder))
     portals = c.portals().select("portal_id", "family")
-    # The registry is a fixed, small dimension table: every completed run is paired with it.
-    grid = runs.select("run_id").crossJoin(F.broadcast(portals))
+    grid = run_portal_grid(runs.select("run_id"), portals)
     counts = c.standardized().groupBy("run_id", "portal_id").agg(
         F.count(F.when(F.col("status") == "open", F.lit(1))).alias("open"),
         F.count(F.when(F.col("status") == "closed", F.lit(1))).alias("closed"))

@@ -10,6 +10,19 @@ from consultlake.functions.text import url_host
 from consultlake.plans.presets import FLAT_FAMILY, PROJECT_FAMILY
 
 
+# The portal registry is a small dimension table; pairing runs with it broadcasts it only while it
+# stays below this many rows.
+MAX_REGISTRY_ROWS = 100_000
+
+
+def run_portal_grid(runs: DataFrame, portals: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> DataFrame:
+    """Every (run, portal) pair: ``runs`` joined with the whole registry, broadcast after a size check."""
+    n = portals.count()
+    if n > max_rows:
+        raise ValueError(f"portal registry has {n} rows, more than the {max_rows} that may be broadcast")
+    return runs.crossJoin(F.broadcast(portals))
+
+
 def tagged_bodies(feeds: DataFrame, pages: DataFrame, *cols: str) -> DataFrame:
     """Both body tables as one, with ``kind`` 'feed' or 'project' (body ids overlap between kinds)."""
     return (feeds.select(F.lit(FEED).alias("kind"), *cols)
