@@ -111,12 +111,11 @@ def check_row_count(spark: SparkSession, folder: str, low: int = MIN_ROWS, high:
         "run_id", rows.alias("rows"), rows.between(low, high).alias("within"))
 
 
-def guard_report(spark: SparkSession, folder: str, low: int = MIN_ROWS, high: int = MAX_ROWS) -> DataFrame:
-    """Every guard dry-run for every run with a manifest, and whether it would publish."""
-    c = Collection(spark, folder)
-    runs = reduce_manifests(c.manifests()).select("run_id", (F.col("outcome") == "complete").alias("_complete"))
-    ids = [r["run_id"] for r in runs.select("run_id").collect()]
-    c = c.for_runs(ids)
+def guard_table(c: Collection, runs: DataFrame, low: int = MIN_ROWS, high: int = MAX_ROWS) -> DataFrame:
+    """Every guard for the runs in ``runs`` (``run_id``, ``_complete``), evaluated in one pass.
+
+    ``c`` should already be restricted to those runs, so body scans skip every other run.
+    """
     no_token = missing_tokens(c.project_pages(), c.homepages(), c.tokens(), c.portals()).select(
         "run_id").distinct().withColumn("_no_token", F.lit(True))
     bad = c.quarantine().select("run_id").distinct().withColumn("_bad", F.lit(True))
@@ -131,6 +130,14 @@ def guard_report(spark: SparkSession, folder: str, low: int = MIN_ROWS, high: in
         within.alias("within"), (F.col("_complete") & tokens_ok & bodies_ok & within).alias("would_publish"))
 
 
+def guard_report(spark: SparkSession, folder: str, low: int = MIN_ROWS, high: int = MAX_ROWS) -> DataFrame:
+    """Every guard dry-run for every run with a manifest, and whether it would publish."""
+    c = Collection(spark, folder)
+    runs = reduce_manifests(c.manifests()).select("run_id", (F.col("outcome") == "complete").alias("_complete"))
+    ids = [r["run_id"] for r in runs.select("run_id").collect()]
+    return guard_table(c.for_runs(ids), runs, low, high)
+
+
 def portal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Completed runs and portals that contributed no consolidated row, with the reason."""
     c = Collection(spark, folder)

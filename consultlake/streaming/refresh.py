@@ -1,9 +1,10 @@
 """Manifest-driven refresh of the published table.
 
 Run manifests are read as a stream; a manifest with outcome 'complete' is the only trigger, so a
-partial set of bodies is never published. Each triggered run goes through the guarded publish. A
-run that started before the run already published is skipped, so a manifest written days late never
-replaces newer data. Progress lives in two places that together make a restart safe: the stream's
+partial set of bodies is never published. The guards of all runs a micro-batch triggers are
+evaluated in one pass; the newest passing run then goes through the full guarded publish, since any
+older one would be replaced before the batch ends. A run that started before the run already
+published is skipped, so a manifest written days late never replaces newer data. Progress lives in two places that together make a restart safe: the stream's
 checkpoint (which micro-batches are done) and a create-once mark per handled run in the target store
 (which runs of an unfinished micro-batch are done). Target replacement itself is atomic.
 """
@@ -15,6 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consultlake.jobs.audits import guard_table
 from consultlake.jobs.publishing import seeded_store
 from consultlake.operators.runs import COMPLETE
 from consultlake.plans.publish import publish
@@ -32,21 +34,30 @@ class RefreshStopped(RuntimeError):
 
 def _handle_batch(c: Collection, store: SnapshotStore, stop_after: list[int] | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runs = (batch.where(F.col("outcome") == COMPLETE)
-                .groupBy("run_id").agg(F.unix_micros(F.min("started_at")).alias("started_us"))
-                .orderBy("started_us", "run_id").collect())
+        runs = [r for r in (batch.where(F.col("outcome") == COMPLETE)
+                            .groupBy("run_id").agg(F.unix_micros(F.min("started_at")).alias("started_us"))
+                            .orderBy("started_us", "run_id").collect())
+                if not store.marked(f"run-{r['run_id']}")]
+        if not runs:
+            return
+        # One pass decides which of the batch's runs pass every guard.
+        ids = [r["run_id"] for r in runs]
+        flags = c.spark.createDataFrame([(i, True) for i in ids], "run_id bigint, _complete boolean")
+        passing = {r["run_id"] for r in guard_table(c.for_runs(ids), flags).where("would_publish").collect()}
+        current = store.current_meta() or {}
+        floor = ((current["started_us"], current["run_id"]) if current.get("run_id") is not None else None)
+        newer = [r for r in runs if r["run_id"] in passing
+                 and (floor is None or (r["started_us"], r["run_id"]) >= floor)]
+        # Of the passing runs, only the newest can be the published table once the batch is done.
+        best = max(newer, key=lambda r: (r["started_us"], r["run_id"])) if newer else None
         for run in runs:
-            mark = f"run-{run['run_id']}"
-            if store.marked(mark):
-                continue
-            current = store.current_meta() or {}
-            if current.get("run_id") is not None and \
-                    (run["started_us"], run["run_id"]) < (current["started_us"], current["run_id"]):
-                log.info("run %s skipped: it started before published run %s", run["run_id"], current["run_id"])
-            else:
+            if best is not None and run["run_id"] == best["run_id"]:
                 outcome = publish(c, store, run["run_id"])
                 log.info("run %s published=%s %s", run["run_id"], outcome.published, outcome.reason)
-            store.mark(mark)
+            else:
+                log.info("run %s not published: %s", run["run_id"],
+                         "superseded or older than the published run" if run["run_id"] in passing else "a guard fails")
+            store.mark(f"run-{run['run_id']}")
             if stop_after is not None:
                 stop_after[0] -= 1
                 if stop_after[0] <= 0:
