@@ -135,9 +135,7 @@ def fetch_responses(portals: DataFrame, run_id: int, transport: Transport = http
     names = [r["portal"] for r in missing.take(20)]
     if names:
         raise GuardError("token: no usable token for " + ", ".join(names))
-    spark = portals.sparkSession
-    one = spark.createDataFrame(project_portals.select("portal_id").collect(), "portal_id bigint") \
-        .select("portal_id", F.lit(1).alias("page"), F.lit(per_page).alias("per_page"))
+    one = project_portals.select("portal_id", F.lit(1).alias("page"), F.lit(per_page).alias("per_page"))
     page_one = fetch(page_requests(portals, tokens, run_id, one), transport, **options).cache()
     totals = page_one.select(
         "portal_id", F.get_json_object("body", "$.meta.total").try_cast("bigint").alias("total"))

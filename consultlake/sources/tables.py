@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this many repeated ids are removed with broadcast lists; beyond it a shuffle
-# de-duplication takes over. Each entry holds an id, a file path and a row index.
-MAX_BROADCAST_REPEATS = 2_000_000
+# de-duplication takes over. Each entry holds an id, a file path and a row index, about 150 bytes,
+# so the broadcast side stays under roughly 40 MB.
+MAX_BROADCAST_REPEATS = 250_000
 
 
 class Tables:
@@ -54,12 +55,16 @@ def drop_copies(raw: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_REP
         return raw
     if n > max_broadcast:
         return raw.dropDuplicates([key])
+    # Null keys are copies of each other too, so the joins compare keys null-safely (still hash joins).
     position = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
-    keep = (raw.select(key, position.alias("_pos")).join(F.broadcast(repeated), key, "left_semi")
-            .groupBy(key).agg(F.min("_pos").alias("_keep")))
+    repeated = repeated.select(F.col(key).alias("_rkey"))
+    scanned = raw.select(key, position.alias("_pos"))
+    keep = (scanned.join(F.broadcast(repeated), scanned[key].eqNullSafe(repeated["_rkey"]), "left_semi")
+            .groupBy(key).agg(F.min("_pos").alias("_keep"))
+            .select(F.col(key).alias("_kkey"), "_keep"))
     tagged = raw.select("*", position.alias("_pos"))
     return (
-        tagged.join(F.broadcast(keep), key, "left")
+        tagged.join(F.broadcast(keep), tagged[key].eqNullSafe(keep["_kkey"]), "left")
         .where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep")))
         .select(*columns)
     )
