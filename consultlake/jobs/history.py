@@ -100,17 +100,17 @@ def current_listings_merge(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "current_listings")
     staged = f"{work}/runs"
     sighted = hist.sightings(c.standardized(), runs)
-    sighted.write.partitionBy("run_id").parquet(staged)
+    sighted.select(*hist.MERGE_COLUMNS).write.partitionBy("run_id").parquet(staged)
     store = SnapshotStore(spark, f"{work}/table")
     current = None
     for run in order:
         rows = spark.read.parquet(staged).where(F.col("run_id") == run["run_id"])
         merged = hist.best_rows(rows) if current is None else hist.merge_run(current, rows)
-        store.replace(merged.select(*hist.CURRENT_COLUMNS), run_id=run["run_id"])
+        store.replace(merged, run_id=run["run_id"])
         current = store.current()
     if current is None:
         return spark.createDataFrame([], hist.CURRENT_SCHEMA)
-    return current
+    return current.select(*hist.CURRENT_COLUMNS)
 
 
 def current_listings(spark: SparkSession, folder: str) -> DataFrame:
