@@ -49,6 +49,9 @@ def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
             return PublishOutcome(None, False, "no complete run")
         run_id = latest[0]
     run = c.for_runs([run_id])
+    # The run's checked bodies feed both the validity guard and the consolidation; keeping them
+    # (in memory, spilling to disk) reads and checks each body once.
+    checked = [run.checked_feeds().persist(), run.checked_pages().persist()]
     try:
         guards.enforce_tokens(guards.missing_tokens(run.project_pages(), run.homepages(), run.tokens(),
                                                     run.portals()))
@@ -63,5 +66,8 @@ def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
     except guards.GuardError as err:
         log.warning("run %s not published: %s", run_id, err)
         return PublishOutcome(run_id, False, str(err))
+    finally:
+        for df in checked:
+            df.unpersist()
     store.commit(staged_path, run_id=run_id, started_us=run_start_micros(c, run_id))
     return PublishOutcome(run_id, True, "", rows)
