@@ -43,7 +43,14 @@ def _handle_batch(c: Collection, store: SnapshotStore, stop_after: list[int] | N
         # One pass decides which of the batch's runs pass every guard.
         ids = [r["run_id"] for r in runs]
         flags = c.spark.createDataFrame([(i, True) for i in ids], "run_id bigint, _complete boolean")
-        passing = {r["run_id"] for r in guard_table(c.for_runs(ids), flags).where("would_publish").collect()}
+        triggered = c.for_runs(ids)
+        # The validity and row-count guards both read the checked bodies; keep them for the pass.
+        checked = [triggered.checked_feeds().persist(), triggered.checked_pages().persist()]
+        try:
+            passing = {r["run_id"] for r in guard_table(triggered, flags).where("would_publish").collect()}
+        finally:
+            for df in checked:
+                df.unpersist()
         current = store.current_meta() or {}
         floor = ((current["started_us"], current["run_id"]) if current.get("run_id") is not None else None)
         newer = [r for r in runs if r["run_id"] in passing
