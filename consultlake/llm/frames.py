@@ -24,7 +24,7 @@ class WorkTables:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return the stored rows."""
-        df.write.parquet(f"{self.root}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:

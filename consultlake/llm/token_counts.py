@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from consultlake.llm.frames import WorkTables
 from consultlake.llm.pretokens import PieceEncoder, read_spec
 
-SAMPLE = 32
+SAMPLE = 8
 FLUSH_PIECES = 500_000
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 1_000_000, id_col: str = "doc_id",
+def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 2_000_000, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     Counts are those of the tokenizers library for the whole text, without added special tokens. A null
     text is an empty one and has 0 of both. Ids must be unique. The tokenizer must drop white space. Pieces
-    are broadcast if they make up a share of 1 / ``max_frequent`` or more of a sample of one document in 32,
+    are broadcast if they make up a share of 1 / ``max_frequent`` or more of a sample of one document in 8,
     so there are never more than ``max_frequent``; the choice affects only speed.
     """
     spark = docs.sparkSession
