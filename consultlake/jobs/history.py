@@ -39,8 +39,9 @@ def write_history(history: DataFrame, path: str) -> None:
 def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated rows of every completed run, written by run and read back."""
     path = new_work_dir(spark, "history")
-    write_history(history_rows(Collection(spark, folder)), path)
-    back = spark.read.parquet(path)
+    rows = history_rows(Collection(spark, folder))
+    write_history(rows, path)
+    back = spark.read.schema(rows.schema).parquet(path)
     return back.select(F.col("run_id").cast("bigint").alias("run_id"), *PUBLISHED_COLUMNS)
 
 
@@ -100,11 +101,12 @@ def current_listings_merge(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "current_listings")
     staged = f"{work}/runs"
     sighted = hist.sightings(c.standardized(), runs)
-    sighted.select(*hist.MERGE_COLUMNS).write.partitionBy("run_id").parquet(staged)
+    sighted = sighted.select(*hist.MERGE_COLUMNS)
+    sighted.write.partitionBy("run_id").parquet(staged)
     store = SnapshotStore(spark, f"{work}/table")
     current = None
     for run in order:
-        rows = spark.read.parquet(staged).where(F.col("run_id") == run["run_id"])
+        rows = spark.read.schema(sighted.schema).parquet(staged).where(F.col("run_id") == run["run_id"])
         merged = hist.best_rows(rows) if current is None else hist.merge_run(current, rows)
         store.replace(merged, run_id=run["run_id"])
         current = store.current()

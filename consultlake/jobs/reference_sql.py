@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("landed", "guarded_runs")
+SHARED = ("landed",)
 
 
 def _text(name: str) -> str:

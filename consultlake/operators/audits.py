@@ -10,17 +10,9 @@ from consultlake.functions.text import url_host
 from consultlake.plans.presets import FLAT_FAMILY, PROJECT_FAMILY
 
 
-# The portal registry is a small dimension table; pairing runs with it broadcasts it only while it
-# stays below this many rows.
-MAX_REGISTRY_ROWS = 100_000
-
-
-def run_portal_grid(runs: DataFrame, portals: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> DataFrame:
-    """Every (run, portal) pair: ``runs`` joined with the whole registry, broadcast after a size check."""
-    n = portals.count()
-    if n > max_rows:
-        raise ValueError(f"portal registry has {n} rows, more than the {max_rows} that may be broadcast")
-    return runs.crossJoin(F.broadcast(portals))
+def run_portal_grid(runs: DataFrame, portals: DataFrame) -> DataFrame:
+    """Every (run, portal) pair."""
+    return runs.crossJoin(portals)
 
 
 def tagged_bodies(feeds: DataFrame, pages: DataFrame, *cols: str) -> DataFrame:
@@ -84,7 +76,7 @@ def validate_portals(portals: DataFrame) -> DataFrame:
     prefix = F.concat(portal, F.lit("/"))
     problem = (
         F.when(~F.coalesce(family.isin(FLAT_FAMILY, PROJECT_FAMILY), F.lit(False)), F.lit("family"))
-        .when(~F.coalesce(portal.rlike(r"^https://[^/?#\s]+$"), F.lit(False)), F.lit("origin"))
+        .when(~F.coalesce(portal.rlike(r"\Ahttps://[^/?#\s]+\z"), F.lit(False)), F.lit("origin"))
         .when(~F.coalesce(feed_url.startswith(prefix), F.lit(False)), F.lit("feed_url"))
         .when((family == PROJECT_FAMILY) & (scope.isNull() | ~F.coalesce(scope.startswith(prefix), F.lit(False))),
               F.lit("scope"))
@@ -107,12 +99,15 @@ def late_bodies(feeds: DataFrame, pages: DataFrame, manifests: DataFrame) -> Dat
 
 def run_completeness(homepages: DataFrame, feeds: DataFrame, pages: DataFrame,
                      manifests: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per run in any table: manifest copies, completeness, bodies, invalid bodies and homepages."""
+    """Per run in any table: manifest copies, completeness, bodies, invalid bodies and homepages.
+
+    The body tables hold one row per body.
+    """
     m = manifests.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("manifest_rows"), F.max(F.col("outcome") == "complete").alias("complete"))
     b = tagged_bodies(feeds, pages, "body_id", "run_id").groupBy("run_id").agg(
-        F.count_distinct("kind", "body_id").alias("bodies"))
-    q = quarantined.groupBy("run_id").agg(F.count_distinct("kind", "body_id").alias("invalid_bodies"))
+        F.count(F.lit(1)).alias("bodies"))
+    q = quarantined.groupBy("run_id").agg(F.count(F.lit(1)).alias("invalid_bodies"))
     h = homepages.groupBy("run_id").agg(F.count_distinct("page_id").alias("homepages"))
     runs = (m.select("run_id").unionByName(b.select("run_id")).unionByName(h.select("run_id")).distinct())
     out = runs.join(m, "run_id", "left").join(b, "run_id", "left").join(q, "run_id", "left").join(h, "run_id", "left")

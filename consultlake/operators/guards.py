@@ -33,9 +33,9 @@ def missing_tokens(pages: DataFrame, homepages: DataFrame, tokens: DataFrame,
             .select("run_id", "portal_id", "portal"))
 
 
-def enforce_tokens(missing: DataFrame, limit: int = 20) -> None:
-    """Raise naming the portals without a token; never includes a token value."""
-    rows = missing.select("run_id", "portal").orderBy("run_id", "portal").take(limit)
+def enforce_tokens(missing: DataFrame) -> None:
+    """Raise naming every portal of the registry without a token; never includes a token value."""
+    rows = missing.select("run_id", "portal").orderBy("run_id", "portal").collect()
     if rows:
         names = ", ".join(f"{r['portal']} (run {r['run_id']})" for r in rows)
         raise GuardError(f"token: no usable token for {names}")
@@ -58,8 +58,10 @@ def row_count_result(rows: int, low: int = MIN_ROWS, high: int = MAX_ROWS) -> st
     return "rowcount: ok"
 
 
-def enforce_valid_bodies(quarantined: DataFrame, limit: int = 20) -> None:
-    rows = quarantined.select("kind", "body_id", "reason").orderBy("kind", "body_id").take(limit)
+def enforce_valid_bodies(quarantined: DataFrame) -> None:
+    """Raise with the number of invalid bodies per kind and reason, and the first body of each."""
+    rows = (quarantined.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("n"), F.min("body_id").alias("first"))
+            .orderBy("kind", "reason").collect())
     if rows:
-        listed = ", ".join(f"{r['kind']} {r['body_id']} ({r['reason']})" for r in rows)
+        listed = ", ".join(f"{r['n']} {r['kind']} {r['reason']} (first: {r['first']})" for r in rows)
         raise GuardError(f"bodies: invalid landed bodies: {listed}")

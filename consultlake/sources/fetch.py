@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# transport(url, authorization, scope, timeout, max_bytes) -> (http_status, content_type, body)
-Transport = Callable[[str, "str | None", "str | None", float, int], tuple]
+# transport(url, authorization, scope, timeout) -> (http_status, content_type, body)
+Transport = Callable[[str, "str | None", "str | None", float], tuple]
 
 REQUEST_COLUMNS = ("kind", "run_id", "portal_id", "page", "per_page", "url", "authorization", "scope")
 
@@ -39,32 +39,30 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 class _ScopedRedirects(urllib.request.HTTPRedirectHandler):
-    """Follow redirects, but drop the bearer header once the target leaves the credential scope."""
+    """Follow redirects, sending the bearer header only to targets inside the credential scope."""
 
-    def __init__(self, scope):
+    def __init__(self, authorization, scope):
         super().__init__()
-        self.scope = scope
+        self.authorization, self.scope = authorization, scope
 
     def redirect_request(self, req, fp, code, msg, headers, newurl):
         new = super().redirect_request(req, fp, code, msg, headers, newurl)
-        if new is not None and not (self.scope and newurl.startswith(self.scope)):
+        if new is not None:
             new.headers.pop("Authorization", None)
-            new.unredirected_hdrs.pop("Authorization", None)
+            if self.authorization and self.scope and newurl.startswith(self.scope):
+                new.add_unredirected_header("Authorization", self.authorization)
         return new
 
 
-def http_transport(url, authorization, scope, timeout, max_bytes):
-    """GET ``url`` with the standard library; bodies over ``max_bytes`` count as failed (413)."""
+def http_transport(url, authorization, scope, timeout):
+    """GET ``url`` with the standard library; 599 stands for a request without an answer."""
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
     if authorization and scope and url.startswith(scope):
         request.add_unredirected_header("Authorization", authorization)
-    opener = urllib.request.build_opener(_ScopedRedirects(scope))
+    opener = urllib.request.build_opener(_ScopedRedirects(authorization, scope))
     try:
         with opener.open(request, timeout=timeout) as resp:
-            data = resp.read(max_bytes + 1)
-            if len(data) > max_bytes:
-                return 413, resp.headers.get("Content-Type"), None
-            return resp.status, resp.headers.get("Content-Type"), data.decode("utf-8", "replace")
+            return resp.status, resp.headers.get("Content-Type"), resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, err.headers.get("Content-Type") if err.headers else None, None
     except (urllib.error.URLError, TimeoutError, OSError):
@@ -72,7 +70,7 @@ def http_transport(url, authorization, scope, timeout, max_bytes):
 
 
 def fetch(requests: DataFrame, transport: Transport = http_transport, per_host: int = 4,
-          timeout: float = 60.0, max_bytes: int = 100_000_000) -> DataFrame:
+          timeout: float = 60.0) -> DataFrame:
     """Fetch every request row on executors; returns one response row per request."""
     host = F.regexp_extract("url", r"://([^/?#:]*)", 1)
     salt = F.pmod(F.xxhash64("url"), F.lit(per_host))
@@ -82,10 +80,10 @@ def fetch(requests: DataFrame, transport: Transport = http_transport, per_host:
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
-                status, ctype, body = transport(row.url, row.authorization, row.scope, timeout, max_bytes)
+                status, ctype, body = transport(row.url, row.authorization, row.scope, timeout)
                 out.append({"kind": row.kind, "run_id": row.run_id, "portal_id": row.portal_id,
                             "page": row.page, "per_page": row.per_page, "url": row.url,
-                            "fetched_at": datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None),
+                            "fetched_at": datetime.datetime.now(datetime.timezone.utc),
                             "http_status": status, "content_type": ctype, "body": body})
             yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA])
 
@@ -120,19 +118,24 @@ def fetch_responses(portals: DataFrame, run_id: int, transport: Transport = http
                     per_page: int = 100, **options) -> dict[str, DataFrame]:
     """Fetch one run for every portal; returns landed ``feed_bodies``, ``homepages``, ``project_pages``.
 
-    Raises :class:`consultlake.operators.guards.GuardError` before any project request when a
-    project portal's homepage yields no token. Each step is fetched once and written by the caller;
+    Raises :class:`consultlake.operators.guards.GuardError` before any request when the registry has an
+    invalid portal, and before any project request when a project portal's homepage yields no token. Each step is fetched once and written by the caller;
     the returned frames are evaluated lazily, so land them before reading them twice.
     """
+    from consultlake.operators.audits import validate_portals
     from consultlake.operators.guards import GuardError
     from consultlake.sources.homepages import token_of
 
+    invalid = validate_portals(portals).where(~F.col("ok")).orderBy("portal_id").collect()
+    if invalid:
+        raise GuardError("portals: " + ", ".join(f"{r['portal_id']} ({r['problem']})" for r in invalid))
+
     first = fetch(first_requests(portals, run_id), transport, **options).cache()
     homepages = first.where(F.col("kind") == "homepage")
     tokens = homepages.select("portal_id", token_of(F.col("http_status"), F.col("body")).alias("token"))
     project_portals = portals.where(F.col("family") == "engagementhq").select("portal_id", "portal")
     missing = project_portals.join(tokens.where(F.col("token").isNotNull()), "portal_id", "left_anti")
-    names = [r["portal"] for r in missing.take(20)]
+    names = [r["portal"] for r in missing.collect()]
     if names:
         raise GuardError("token: no usable token for " + ", ".join(names))
     one = project_portals.select("portal_id", F.lit(1).alias("page"), F.lit(per_page).alias("per_page"))
@@ -152,6 +155,3 @@ def fetch_responses(portals: DataFrame, run_id: int, transport: Transport = http
         "project_pages": pages.select("run_id", "portal_id", "page", "per_page", "fetched_at",
                                       "http_status", "body"),
     }
-
-
-

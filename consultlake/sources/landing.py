@@ -21,19 +21,22 @@ FLAT_FIELDS = ("id", "title", "overview", "status", "url", "department", "startd
 # Every field is read as text: JSON numbers become their decimal text, objects their JSON text.
 FLAT_FEED_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in FLAT_FIELDS]))
 
+PROJECT_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("attributes", T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("published-at", T.StringType()),
+        T.StructField("project-tag-list", T.ArrayType(T.StringType())),
+        T.StructField("parent-id", T.StringType()),
+    ])),
+    T.StructField("links", T.StructType([T.StructField("self", T.StringType())])),
+])
+
+# Elements stay JSON text and are parsed one by one, so an element of another kind can't void its page.
 PROJECT_ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("data", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("attributes", T.StructType([
-            T.StructField("name", T.StringType()),
-            T.StructField("description", T.StringType()),
-            T.StructField("state", T.StringType()),
-            T.StructField("published-at", T.StringType()),
-            T.StructField("project-tag-list", T.ArrayType(T.StringType())),
-            T.StructField("parent-id", T.StringType()),
-        ])),
-        T.StructField("links", T.StructType([T.StructField("self", T.StringType())])),
-    ]))),
+    T.StructField("data", T.ArrayType(T.StringType())),
     T.StructField("meta", T.StructType([T.StructField("total", T.StringType())])),
 ])
 
@@ -67,11 +70,14 @@ def land_flat_records(checked_feeds: DataFrame, extra: Sequence[str] = ()) -> Da
 def land_project_records(checked_pages: DataFrame, portals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per element of every valid envelope's ``data`` array, with the nine raw columns.
 
+    An element that isn't an object gives a row of nulls.
+
     ``portal`` is looked up in the portal registry, a small dimension table that Spark broadcasts.
     """
     exploded = valid(checked_pages).select(
         *BODY_KEYS, *extra,
-        F.posexplode(F.from_json("body", PROJECT_ENVELOPE_SCHEMA)["data"]).alias("position", "p"))
+        F.posexplode(F.from_json("body", PROJECT_ENVELOPE_SCHEMA)["data"]).alias("position", "element")
+    ).withColumn("p", F.from_json("element", PROJECT_SCHEMA))
     attrs = F.col("p.attributes")
     records = exploded.select(
         "body_id", F.col("position").cast("int").alias("position"), "run_id", "portal_id",
@@ -102,8 +108,9 @@ def flat_record_fields(checked_feeds: DataFrame) -> DataFrame:
     records = valid(checked_feeds).select(
         "body_id", "portal_id",
         F.posexplode(F.from_json("body", FLAT_FIELD_MAP_SCHEMA)).alias("position", "fields"))
-    return (records.select("body_id", "position", "portal_id", F.explode("fields").alias("field", "value"))
-            .where(F.col("value").isNotNull()))
+    present = F.map_filter("fields", lambda _, value: value.isNotNull())
+    return records.select("body_id", "position", "portal_id",
+                          F.explode(F.array_distinct(F.map_keys(present))).alias("field"))
 
 
 def quarantine(checked_feeds: DataFrame, checked_pages: DataFrame) -> DataFrame:

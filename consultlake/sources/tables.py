@@ -7,13 +7,10 @@ bodies themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Up to this many repeated ids are removed with broadcast lists; beyond it a shuffle
-# de-duplication takes over. Each entry holds an id, a file path and a row index, about 150 bytes,
-# so the broadcast side stays under roughly 40 MB.
-MAX_BROADCAST_REPEATS = 250_000
+from consultlake.session import new_work_dir
 
 
 class Tables:
@@ -38,33 +35,18 @@ class Tables:
         return self._distinct[cache_key]
 
 
-def drop_copies(raw: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_REPEATS) -> DataFrame:
-    """Keep one row per ``key`` of a file scan whose equal-key rows are exact copies.
+def drop_copies(raw: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of a file scan whose equal-key rows are exact copies; null is one key.
 
-    Only key columns travel: a hash aggregation counts rows per key (map-side combined), and the
-    few repeated keys are counted on the driver. When that count is within ``max_broadcast`` the
-    repeated keys are broadcast, the first file position of each is found among their rows only,
-    and surplus copies are dropped map-side, so the (large) body text stays where it was read.
-    Beyond the bound a regular shuffle de-duplication runs.
+    Only keys and file positions are shuffled to find the surplus copies. Their positions are written to the
+    shared folder, so Spark knows their size when it plans the anti-join that drops them: a short list is
+    broadcast and the (large) bodies stay where they were read.
     """
-    columns = raw.columns
-    repeated = (raw.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(key))
-    n = repeated.count()
-    if n == 0:
-        return raw
-    if n > max_broadcast:
-        return raw.dropDuplicates([key])
-    # Null keys are copies of each other too, so the joins compare keys null-safely (still hash joins).
-    position = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
-    repeated = repeated.select(F.col(key).alias("_rkey"))
-    scanned = raw.select(key, position.alias("_pos"))
-    keep = (scanned.join(F.broadcast(repeated), scanned[key].eqNullSafe(repeated["_rkey"]), "left_semi")
-            .groupBy(key).agg(F.min("_pos").alias("_keep"))
-            .select(F.col(key).alias("_kkey"), "_keep"))
-    tagged = raw.select("*", position.alias("_pos"))
-    return (
-        tagged.join(F.broadcast(keep), tagged[key].eqNullSafe(keep["_kkey"]), "left")
-        .where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep")))
-        .select(*columns)
-    )
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    order = Window.partitionBy(key).orderBy("_file", "_row")
+    path = new_work_dir(raw.sparkSession, "surplus")
+    surplus = (raw.select(key, *place).withColumn("_copy", F.row_number().over(order))
+               .where(F.col("_copy") > 1).select("_file", "_row"))
+    surplus.write.parquet(path)
+    surplus = raw.sparkSession.read.schema(surplus.schema).parquet(path)
+    return raw.select("*", *place).join(surplus, ["_file", "_row"], "left_anti").select(*raw.columns)

@@ -1,11 +1,12 @@
 """Executor-side fetching against an injected transport standing in for the network."""
 
 import json
+import urllib.request
 
 import pytest
 
 from consultlake.operators.guards import GuardError
-from consultlake.sources.fetch import fetch_responses
+from consultlake.sources.fetch import _ScopedRedirects, fetch_responses
 from tests.helpers import PORTALS
 
 # Made-up token, for the test only.
@@ -13,7 +14,7 @@ TOKEN = "eyJmadeup.for-test"
 
 
 def fake_transport(calls, token=TOKEN):
-    def transport(url, authorization, scope, timeout, max_bytes):
+    def transport(url, authorization, scope, timeout):
         calls.append((url, authorization))
         if url.endswith("json_search_results"):
             return 200, "application/json", json.dumps([{"id": 1}])
@@ -45,3 +46,22 @@ def test_token_guard_stops_before_project_requests(spark):
                                              "token_scope string, label string, added_at timestamp")
     with pytest.raises(GuardError, match="b.engage.example"):
         fetch_responses(portals, 7, fake_transport([], token=None), per_page=2)
+
+
+@pytest.mark.parametrize("target, sent", [("https://b.engage.example/api/v2/projects?page=2", True),
+                                          ("https://b.engage.example/login", False),
+                                          ("https://elsewhere.example/api/v2/projects", False)])
+def test_redirects_carry_the_header_only_inside_the_scope(target, sent):
+    scope = "https://b.engage.example/api/v2/projects"
+    request = urllib.request.Request(scope)
+    request.add_unredirected_header("Authorization", "Bearer " + TOKEN)
+    new = _ScopedRedirects("Bearer " + TOKEN, scope).redirect_request(request, None, 302, "Found", {}, target)
+    assert new.has_header("Authorization") is sent
+
+
+def test_invalid_registry_stops_before_any_request(spark):
+    broken = [(*PORTALS[0][:2], PORTALS[0][2] + "\n", *PORTALS[0][3:])]
+    portals = spark.createDataFrame(broken, "portal_id long, family string, portal string, feed_url string, "
+                                            "token_scope string, label string, added_at timestamp")
+    with pytest.raises(GuardError, match="origin"):
+        fetch_responses(portals, 7, fake_transport([]))

@@ -1,4 +1,4 @@
-"""Copy removal on landed tables: both strategies keep exactly one row per key."""
+"""Copy removal on landed tables keeps exactly one row per key."""
 
 import collections
 import os
@@ -29,21 +29,19 @@ def _brute_force(rows):
     return collections.Counter(seen.values())
 
 
-def test_both_strategies_keep_one_row_per_key(spark, scratch_dir):
+def test_one_row_per_key_is_kept(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "feed_bodies.parquet")
     os.makedirs(folder)
     _write(folder, "part-a.parquet", FILE_A)
     _write(folder, "part-b.parquet", FILE_B)
     expected = _brute_force(FILE_A + FILE_B)
-    raw = spark.read.parquet(folder)
-    for bound in (1_000, 0):
-        got = drop_copies(raw, "body_id", max_broadcast=bound)
-        assert collections.Counter(tuple(r) for r in got.collect()) == expected, bound
+    got = drop_copies(spark.read.parquet(folder), "body_id")
+    assert collections.Counter(tuple(r) for r in got.collect()) == expected
 
 
-def test_no_repeats_returns_scan_unchanged(spark, scratch_dir):
+def test_rows_without_copies_all_stay(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "feed_bodies.parquet")
     os.makedirs(folder)
     _write(folder, "part-a.parquet", [(1, 1, "x"), (2, 1, None)])
-    raw = spark.read.parquet(folder)
-    assert drop_copies(raw, "body_id") is raw
+    got = drop_copies(spark.read.parquet(folder), "body_id")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, "x"), (2, 1, None)]
