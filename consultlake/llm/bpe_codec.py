@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from consultlake.llm.pretokens import PieceEncoder, read_spec
 
 AGREE = 4  # tokens in a row that have to be equal on each side of a cut
-_encoders: dict[tuple[int, str], PieceEncoder] = {}
+_encoders: dict[int, PieceEncoder] = {}
 
 
 def join_encoded(ids_of: Callable[[str], list[int]], left: str, left_ids: list[int], right: str,
@@ -54,14 +54,17 @@ def join_tree(ids_of: Callable[[str], list[int]], texts: list[str], ids: list[li
     return parts[0][1]
 
 
-def _encoder(spec: str, kind: str) -> PieceEncoder:
-    """The encoder of this Python worker, which keeps what it has learnt from one task to the next."""
-    key = hash(spec), kind
+def _encoder(spec: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps what it has learnt from one task to the next.
+
+    Remembers of each piece its number of ids, the ids and the tokens, both joined by spaces.
+    """
+    key = hash(spec)
     if key not in _encoders:
-        _encoders[key] = encoder = PieceEncoder(spec, tuple)
-        if kind == "text":
-            token = encoder.tokenizer.id_to_token
-            encoder.value = lambda ids: (len(ids), " ".join(map(str, ids)), " ".join(map(token, ids)))
+        _encoders.clear()
+        _encoders[key] = encoder = PieceEncoder(spec, tuple, max_pieces=200_000)
+        token = encoder.tokenizer.id_to_token
+        encoder.value = lambda ids: (len(ids), " ".join(map(str, ids)), " ".join(map(token, ids)))
     return _encoders[key]
 
 
@@ -93,7 +96,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_
         return encoder.tokenizer.decode(ids, skip_special_tokens=False)
 
     def short(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(spec.value, "text")
+        encoder = _encoder(spec.value)
         plain = encoder.tokenizer.decoder is None  # tokens joined by a space
         for frame in frames:
             out = []
@@ -105,13 +108,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_
             yield pd.DataFrame(out, columns=columns)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(spec.value, "ids")
+        encoder = _encoder(spec.value)
         for frame in frames:
-            ids = [[i for v in encoder.values(encoder.pieces(t)) for i in v] for t in frame["text"]]
+            ids = [" ".join([v[1] for v in encoder.values(encoder.pieces(t)) if v[0]]).split() for t in frame["text"]]
             yield frame.assign(ids=[np.array(i, dtype=np.int32).tobytes() for i in ids])
 
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
-        encoder, frame = _encoder(spec.value, "ids"), frame.sort_values("part")
+        encoder, frame = _encoder(spec.value), frame.sort_values("part")
         ids = join_tree(encoder.ids, frame["text"].tolist(), [np.frombuffer(i, np.int32).tolist() for i in frame["ids"]])
         return pd.DataFrame([result(frame["id"].iloc[0], len(ids), " ".join(map(str, ids)), decode(encoder, ids))],
                             columns=columns)

@@ -8,6 +8,7 @@ document labels shows which sentences carry them, so the model also tells where
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -73,10 +74,9 @@ def fit(texts: list[str | None], labels: list[int], min_documents: int = 6, max_
     tell the labels apart best. Without documents of both labels, no sentence scores above the bias.
     """
     y = np.asarray(labels, dtype=bool)
-    bags = [[set(WORD.findall(s.lower())) for s in SENTENCE_END.split(t or "")] for t in texts]
     seen, toxic = Counter(), Counter()
-    for bag, label in zip(bags, y):
-        own = {f for w in set().union(*bag) for f in features(w)}
+    for text, label in zip(texts, y):
+        own = {f for w in set(WORD.findall((text or "").lower())) for f in features(w)}
         seen.update(own)
         if label:
             toxic.update(own)
@@ -85,13 +85,15 @@ def fit(texts: list[str | None], labels: list[int], min_documents: int = 6, max_
     share = y.mean()
     gain = {f: (toxic[f] - n * share) / np.sqrt(n * share * (1 - share)) for f, n in seen.items() if n >= min_documents}
     chosen = sorted((f for f in gain if gain[f] > 4), key=lambda f: (-gain[f], f))[:max_features]
+    del seen, toxic, gain
     place = {f: i for i, f in enumerate(chosen)}
 
-    rows, columns, owner = [], [], []
-    for d, bag in enumerate(bags):
-        for words in bag:
-            hits = {place[f] for w in words for f in features(w) if f in place}
+    rows, columns, owner = array("q"), array("q"), array("q")
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE_END.split(text or ""):
+            words = WORD.findall(sentence.lower())
             if words:
+                hits = {place[f] for w in words for f in features(w) if f in place}
                 rows.extend([len(owner)] * len(hits))
                 columns.extend(hits)
                 owner.append(d)
@@ -113,7 +115,7 @@ def fit(texts: list[str | None], labels: list[int], min_documents: int = 6, max_
     return SentenceModel(float(theta[-1]), {f: float(w) for f, w in zip(chosen, theta) if abs(w) > 1e-3})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_chars: int = 100_000,
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 100_000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
     """Fit a model to labelled documents.
 
