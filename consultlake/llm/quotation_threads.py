@@ -46,17 +46,20 @@ def thread_messages(messages: DataFrame, template: str = "<|{role}|>\n{text}\n",
     levels = lines.groupBy("conv", "turn").agg(F.max("level").alias("levels"))
     turns = rows.where(F.col("turn").isNotNull()).select("conv", "turn").distinct()
     up = work.write("up-0", turns.join(quoted, ["conv", "turn"], "left").join(levels, ["conv", "turn"], "left")
-                    .withColumn("thread", F.coalesce("parent", "turn")))
-    step, moved = 0, True
-    while moved:  # each message takes over the thread of the one it points to, so distances double
+                    .withColumn("thread", F.coalesce("parent", "turn"))
+                    .withColumn("open", F.col("parent").isNotNull()))
+    step = 0
+    # Each message takes over the thread of the one it points to, so distances double. It is settled once it
+    # points to a message that replies to none; only the others are joined again.
+    while up.where("open").limit(1).count():
         above = up.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("next"))
         step += 1
-        up = work.write(f"up-{step}", up.join(above, ["conv", "thread"], "left")
-                        .withColumn("moved", F.col("next") != F.col("thread"))
-                        .select("conv", "turn", "parent", "levels", F.coalesce("next", "thread").alias("thread"), "moved"))
-        moved = bool(up.agg(F.max("moved")).first()[0])
-        up = up.drop("moved")
+        moved = (up.where("open").join(above, ["conv", "thread"])
+                 .select("conv", "turn", "parent", "levels", F.col("next").alias("thread"),
+                         (F.col("next") != F.col("thread")).alias("open")))
+        up = work.write(f"up-{step}", up.where("NOT open").select(moved.columns).union(moved))
         work.drop(f"up-{step - 1}")
+    up = up.drop("open")
     own = F.trim(F.array_join(F.filter(F.split("text", "\r?\n"), lambda line: ~line.rlike(QUOTE)), "\n"))
     before, between, after = template.split("{role}")[0], *template.split("{role}")[1].split("{text}")
     order = Window.partitionBy("conv").orderBy(F.col("thread").asc_nulls_last(), "turn")

@@ -29,9 +29,10 @@ def test_license_places_and_labels(spark):
     assert rows == {0: (6, 2, 0, 4, "mit", "mit"), 1: (6, 1, 1, 1, "gpl", "gpl"), 2: (3, 0, None, None, "", ""),
                     3: (5, 1, 0, 0, "cc-by", "cc-by"), 4: (6, 1, 4, 4, "mit", "mit"), 5: (3, 1, 1, 1, "cc-by", "cc-by"),
                     6: (2, 0, None, None, "", ""), 7: (0, 0, None, None, "", ""), 8: (0, 0, None, None, "", "")}
-    near = scan_licenses(frame(spark, ["licensed under the apache software license version 2 0"])).first()
-    assert near.labels == "" and near.n_base == 0  # six of eight pairs aren't enough at 0.8
-    assert scan_licenses(frame(spark, ["licensed under the apache software license version 2 0"]), min_share=0.7).first().labels == "apache"
+    changed = frame(spark, ["licensed under the apache software license version 2 0"])  # six of the seven pairs
+    near = scan_licenses(changed).first()
+    assert (near.n_base, near.base_labels, near.labels) == (0, "", "apache") and 0.8 < near.score < 0.9
+    assert scan_licenses(changed, min_share=0.9).first().labels == ""
 
 
 def test_quality_measures_and_policies(spark):
