@@ -8,7 +8,7 @@ record costs no shuffle and no Python.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column
@@ -45,6 +45,11 @@ class Rule:
         return reduce(lambda a, b: a | b, tests)
 
 
+def without(rule: Rule, column: str, needles: Sequence[str]) -> Rule:
+    """``rule`` without some of the substrings it looks for in ``column``."""
+    return replace(rule, has={c: [n for n in found if c != column or n not in needles] for c, found in rule.has.items()})
+
+
 def classify(rules: Sequence[Rule], columns: Mapping[str, Column], default: Column) -> Column:
     """The result of the first rule that holds, else ``default``."""
     chain = None

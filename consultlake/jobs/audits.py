@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from consultlake.jobs.runs import consolidate_listings
 from consultlake.operators import audits
-from consultlake.operators.consolidate import published_rows
 from consultlake.operators.guards import missing_tokens, row_count_within, schema_result
 from consultlake.operators.runs import completed_runs
 from consultlake.operators.runs import manifest_runs as reduce_manifests
@@ -64,8 +63,7 @@ def late_bodies(spark: SparkSession, folder: str) -> DataFrame:
 def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: manifest copies, completeness, landed and invalid bodies, homepages."""
     c = Collection(spark, folder)
-    return audits.run_completeness(c.homepages(), c.feed_bodies(), c.project_pages(), c.manifests(),
-                                   c.quarantine())
+    return audits.run_completeness(c.homepages(), _body_counts(c), c.manifests())
 
 
 def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,20 +71,16 @@ def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return audits.page_completeness(landing.page_totals(Collection(spark, folder).checked_pages()))
 
 
+def _body_counts(c: Collection) -> DataFrame:
+    return audits.body_counts(c.checked_feeds(), c.checked_pages())
+
+
 def portal_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and portal: bodies, invalid bodies, parsed records and token presence."""
     c = Collection(spark, folder)
-    bodies = audits.tagged_bodies(c.feed_bodies(), c.project_pages(), "body_id", "run_id", "portal_id")
-    pairs = bodies.select("run_id", "portal_id").unionByName(c.homepages().select("run_id", "portal_id")).distinct()
-    b = bodies.groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("bodies"))
-    q = c.quarantine().groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("invalid_bodies"))
-    records = (c.flat_records().select("run_id", "portal_id")
-               .unionByName(c.project_records().select("run_id", "portal_id"))
-               .groupBy("run_id", "portal_id").agg(F.count(F.lit(1)).alias("records")))
     t = c.tokens().groupBy("run_id", "portal_id").agg(F.max(F.col("token").isNotNull()).alias("_tok"))
-    out = (pairs.join(c.portals().select("portal_id", "family"), "portal_id", "left")
-           .join(b, ["run_id", "portal_id"], "left").join(q, ["run_id", "portal_id"], "left")
-           .join(records, ["run_id", "portal_id"], "left").join(t, ["run_id", "portal_id"], "left"))
+    out = (_body_counts(c).join(t, ["run_id", "portal_id"], "full")
+           .join(c.portals().select("portal_id", "family"), "portal_id", "left"))
     return out.select(
         "run_id", "portal_id", "family",
         F.coalesce("bodies", F.lit(0)).cast("bigint").alias("bodies"),
@@ -95,17 +89,11 @@ def portal_health(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("family") == PROJECT_FAMILY, F.coalesce("_tok", F.lit(False))).alias("has_token"))
 
 
-def _published_counts(c: Collection) -> DataFrame:
-    """Consolidated row count per run, over every run at once."""
-    return published_rows(c.standardized()).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def check_row_count(spark: SparkSession, folder: str, low: int = MIN_ROWS, high: int = MAX_ROWS) -> DataFrame:
     """Consolidated rows of every completed run and whether they lie within the bounds."""
     c = Collection(spark, folder)
     runs = completed_runs(c.manifests()).select("run_id")
-    ids = [r["run_id"] for r in runs.collect()]
-    counts = _published_counts(c.for_runs(ids))
+    counts = _body_counts(c.for_runs(runs)).groupBy("run_id").agg(F.sum("published").alias("rows"))
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     return runs.join(counts, "run_id", "left").select(
         "run_id", rows.alias("rows"), rows.between(low, high).alias("within"))
@@ -118,12 +106,11 @@ def guard_table(c: Collection, runs: DataFrame, low: int = MIN_ROWS, high: int =
     """
     no_token = missing_tokens(c.project_pages(), c.homepages(), c.tokens(), c.portals()).select(
         "run_id").distinct().withColumn("_no_token", F.lit(True))
-    bad = c.quarantine().select("run_id").distinct().withColumn("_bad", F.lit(True))
-    out = (runs.join(no_token, "run_id", "left").join(bad, "run_id", "left")
-           .join(_published_counts(c), "run_id", "left"))
+    counts = _body_counts(c).groupBy("run_id").agg(F.sum("invalid_bodies").alias("_bad"), F.sum("published").alias("rows"))
+    out = runs.join(no_token, "run_id", "left").join(counts, "run_id", "left")
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     tokens_ok = F.col("_no_token").isNull()
-    bodies_ok = F.col("_bad").isNull()
+    bodies_ok = F.coalesce("_bad", F.lit(0)) == 0
     within = rows.between(low, high)
     return out.select(
         "run_id", tokens_ok.alias("tokens_ok"), bodies_ok.alias("bodies_ok"), rows.alias("rows"),
@@ -134,28 +121,20 @@ def guard_report(spark: SparkSession, folder: str, low: int = MIN_ROWS, high: in
     """Every guard dry-run for every run with a manifest, and whether it would publish."""
     c = Collection(spark, folder)
     runs = reduce_manifests(c.manifests()).select("run_id", (F.col("outcome") == "complete").alias("_complete"))
-    ids = [r["run_id"] for r in runs.select("run_id").collect()]
-    return guard_table(c.for_runs(ids), runs, low, high)
+    return guard_table(c.for_runs(runs), runs, low, high)
 
 
 def portal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Completed runs and portals that contributed no consolidated row, with the reason."""
     c = Collection(spark, folder)
     runs = completed_runs(c.manifests()).select("run_id")
-    ids = [r["run_id"] for r in runs.collect()]
-    c = c.for_runs(ids)
+    c = c.for_runs(runs)
     portals = c.portals().select("portal_id", "family")
     grid = audits.run_portal_grid(runs.select("run_id"), portals)
-    bodies = audits.tagged_bodies(c.feed_bodies(), c.project_pages(), "body_id", "run_id", "portal_id")
-    landed = bodies.groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("_landed"))
-    bad = c.quarantine().groupBy("run_id", "portal_id").agg(F.count_distinct("kind", "body_id").alias("_bad"))
-    contributed = published_rows(c.standardized()).select("run_id", "portal_id").distinct() \
-        .withColumn("_rows", F.lit(True))
-    out = (grid.join(contributed, ["run_id", "portal_id"], "left")
-           .where(F.col("_rows").isNull())
-           .join(landed, ["run_id", "portal_id"], "left").join(bad, ["run_id", "portal_id"], "left"))
-    reason = (F.when(F.col("_landed").isNull(), F.lit("no_body"))
-              .when(F.coalesce("_bad", F.lit(0)) >= F.col("_landed"), F.lit("invalid"))
+    out = (grid.join(_body_counts(c), ["run_id", "portal_id"], "left")
+           .where(F.coalesce("published", F.lit(0)) == 0))
+    reason = (F.when(F.col("bodies").isNull(), F.lit("no_body"))
+              .when(F.col("invalid_bodies") >= F.col("bodies"), F.lit("invalid"))
               .otherwise(F.lit("no_rows")))
     return out.select("run_id", "portal_id", "family", reason.alias("reason"))
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consultlake.functions.rules import Rule
 from consultlake.operators import history as hist
 from consultlake.operators.audits import run_portal_grid
 from consultlake.operators import reports
 from consultlake.operators.consolidate import published_rows
-from consultlake.operators.runs import completed_runs, last_two_complete_runs
+from consultlake.operators.runs import complete_manifest_runs, completed_runs, last_two_complete_runs
 from consultlake.operators.standardize import project_agency, project_agency_rule, with_tags
-from consultlake.plans.presets import PUBLISHED_COLUMNS
+from consultlake.plans.presets import PREVIOUS_PROJECT_AGENCY_RULES, PROJECT_AGENCY_RULES, PUBLISHED_COLUMNS
 from consultlake.plans.store import SnapshotStore
 from consultlake.session import new_work_dir
 from consultlake.sources.collection import Collection
@@ -19,8 +22,7 @@ from consultlake.sources.collection import Collection
 
 def _completed(c: Collection):
     runs = completed_runs(c.manifests())
-    ids = [r["run_id"] for r in runs.select("run_id").collect()]
-    return runs, c.for_runs(ids)
+    return runs, c.for_runs(runs)
 
 
 def history_rows(c: Collection) -> DataFrame:
@@ -79,6 +81,20 @@ def listing_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     return hist.lifetimes(_sighted(spark, folder))
 
 
+def listing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per version of each listing with its period of validity, from the history of full snapshots."""
+    c = Collection(spark, folder)
+    runs = complete_manifest_runs(c.manifests())
+    return hist.versions(hist.sightings(c.for_runs(runs).standardized(), runs))
+
+
+def agency_rule_impact(spark: SparkSession, folder: str, old: Sequence[Rule] = PREVIOUS_PROJECT_AGENCY_RULES,
+                       new: Sequence[Rule] = PROJECT_AGENCY_RULES) -> DataFrame:
+    """Published projects of all completed runs that ``new`` rules give to another agency than ``old`` ones."""
+    _, c = _completed(Collection(spark, folder))
+    return reports.reassigned(c.project_records(), old, new)
+
+
 def listing_changes_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Listings added or removed between the two most recent completed runs."""
     c = Collection(spark, folder)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consultlake.functions.json_check import FEED, PROJECT
-from consultlake.functions.text import url_host
-from consultlake.plans.presets import FLAT_FAMILY, PROJECT_FAMILY
+from consultlake.functions.text import join_tags, url_host
+from consultlake.operators.guards import GuardError
+from consultlake.operators.standardize import flat_status, project_status
+from consultlake.plans.presets import FLAT_FAMILY, PROJECT_FAMILY, PUBLISHED_STATUSES
+from consultlake.sources import landing
 
 
 def run_portal_grid(runs: DataFrame, portals: DataFrame) -> DataFrame:
@@ -21,6 +24,28 @@ def tagged_bodies(feeds: DataFrame, pages: DataFrame, *cols: str) -> DataFrame:
             .unionByName(pages.select(F.lit(PROJECT).alias("kind"), *cols)))
 
 
+def body_counts(checked_feeds: DataFrame, checked_pages: DataFrame) -> DataFrame:
+    """Per run and portal: ``bodies``, ``invalid_bodies``, ``records`` and ``published``, those open or closed.
+
+    Statuses are derived and counted inside each body, so bodies are read and checked once and only counts
+    are shuffled. The tables hold one row per body.
+    """
+    def project(element: Column) -> Column:
+        found = F.from_json(element, landing.PROJECT_SCHEMA)["attributes"]
+        return project_status(join_tags(found["project-tag-list"]), found["state"])
+
+    flat = F.transform(F.from_json("body", landing.FLAT_FEED_SCHEMA), lambda r: flat_status(r["status"]))
+    projects = F.transform(F.from_json("body", landing.PROJECT_ENVELOPE_SCHEMA)["data"], project)
+    valid = F.col("problem").isNull()
+    bodies = checked_feeds.select("run_id", "portal_id", valid.alias("valid"), F.when(valid, flat).alias("statuses")).union(
+        checked_pages.select("run_id", "portal_id", valid.alias("valid"), F.when(valid, projects).alias("statuses")))
+    total = lambda statuses: F.coalesce(F.sum(F.array_size(statuses)), F.lit(0))
+    return bodies.groupBy("run_id", "portal_id").agg(
+        F.count(F.lit(1)).alias("bodies"), F.count(F.when(~F.col("valid"), 1)).alias("invalid_bodies"),
+        total(F.col("statuses")).alias("records"),
+        total(F.filter("statuses", lambda s: s.isin(*PUBLISHED_STATUSES))).alias("published"))
+
+
 def repeated_records(flat: DataFrame, projects: DataFrame) -> DataFrame:
     """(kind, body_id, id) where one body carries the same non-null id at least twice."""
     records = tagged_bodies(flat, projects, "body_id", "run_id", "portal_id", "id")
@@ -85,6 +110,13 @@ def validate_portals(portals: DataFrame) -> DataFrame:
     return portals.select("portal_id", "family", problem.isNull().alias("ok"), problem.alias("problem"))
 
 
+def enforce_valid_portals(portals: DataFrame) -> None:
+    """Raise :class:`GuardError` naming every portal that fails a registry check."""
+    invalid = validate_portals(portals).where(~F.col("ok")).orderBy("portal_id").collect()
+    if invalid:
+        raise GuardError("portals: " + ", ".join(f"{r['portal_id']} ({r['problem']})" for r in invalid))
+
+
 def manifest_time(manifests: DataFrame) -> DataFrame:
     return manifests.groupBy("run_id").agg(F.min("written_at").alias("manifest_at"))
 
@@ -97,20 +129,16 @@ def late_bodies(feeds: DataFrame, pages: DataFrame, manifests: DataFrame) -> Dat
     return late.select("kind", "body_id", "run_id", F.floor(micros / F.lit(60_000_000)).cast("bigint").alias("minutes_late"))
 
 
-def run_completeness(homepages: DataFrame, feeds: DataFrame, pages: DataFrame,
-                     manifests: DataFrame, quarantined: DataFrame) -> DataFrame:
+def run_completeness(homepages: DataFrame, counts: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per run in any table: manifest copies, completeness, bodies, invalid bodies and homepages.
 
-    The body tables hold one row per body.
+    ``counts`` are those of :func:`body_counts`; ``homepages`` holds one row per page.
     """
     m = manifests.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("manifest_rows"), F.max(F.col("outcome") == "complete").alias("complete"))
-    b = tagged_bodies(feeds, pages, "body_id", "run_id").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("bodies"))
-    q = quarantined.groupBy("run_id").agg(F.count(F.lit(1)).alias("invalid_bodies"))
-    h = homepages.groupBy("run_id").agg(F.count_distinct("page_id").alias("homepages"))
-    runs = (m.select("run_id").unionByName(b.select("run_id")).unionByName(h.select("run_id")).distinct())
-    out = runs.join(m, "run_id", "left").join(b, "run_id", "left").join(q, "run_id", "left").join(h, "run_id", "left")
+    b = counts.groupBy("run_id").agg(F.sum("bodies").alias("bodies"), F.sum("invalid_bodies").alias("invalid_bodies"))
+    h = homepages.groupBy("run_id").agg(F.count(F.lit(1)).alias("homepages"))
+    out = m.join(b, "run_id", "full").join(h, "run_id", "full")
     return out.select(
         "run_id",
         F.coalesce("manifest_rows", F.lit(0)).cast("bigint").alias("manifest_rows"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from consultlake.functions.rules import Rule
 from consultlake.functions.text import utc_date
+from consultlake.operators.standardize import project_agency, project_status, with_tags
 from consultlake.plans.presets import PUBLISHED_COLUMNS, PUBLISHED_STATUSES
 
 
@@ -88,3 +92,17 @@ def tag_counts(projects: DataFrame) -> DataFrame:
     tags = F.array_distinct(F.filter("tag_list", lambda t: t.isNotNull()))
     return (projects.select(F.explode(tags).alias("tag"))
             .groupBy("tag").agg(count_rows("listings")))
+
+
+def reassigned(projects: DataFrame, old: Sequence[Rule], new: Sequence[Rule]) -> DataFrame:
+    """Published projects whose agency differs between two lists of agency rules, with their records and runs.
+
+    Rows without an id form one group for each portal and pair of agencies.
+    """
+    named = with_tags(projects).select(
+        "run_id", "portal_id", "id", project_status(F.col("tags"), F.col("state")).alias("status"),
+        *(project_agency(F.col("url"), F.col("parent_id"), F.col("tags"), rules).alias(name)
+          for name, rules in (("old_agency", old), ("new_agency", new))))
+    return (named.where(F.col("status").isin(*PUBLISHED_STATUSES) & (F.col("old_agency") != F.col("new_agency")))
+            .groupBy("portal_id", "id", "old_agency", "new_agency")
+            .agg(count_rows("records"), F.count_distinct("run_id").alias("runs")))

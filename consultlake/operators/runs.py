@@ -41,6 +41,11 @@ def completed_runs(manifests: DataFrame) -> DataFrame:
     return runs.where(F.col("outcome") == COMPLETE).select("run_id", "started_at")
 
 
+def complete_manifest_runs(manifests: DataFrame) -> DataFrame:
+    """``(run_id, started_at)`` of every completed run, its least start over its 'complete' manifest rows alone."""
+    return manifests.where(F.col("outcome") == COMPLETE).groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+
+
 def latest_complete_run(manifests: DataFrame):
     """``(run_id, started_at)`` of the latest complete run, or None when there is none.
 

@@ -6,7 +6,7 @@ names and tags that name an agency, and the parent project ids of the transport
 
 from __future__ import annotations
 
-from consultlake.functions.rules import Rule
+from consultlake.functions.rules import Rule, without
 
 FLAT_FAMILY = "citizenspace"
 PROJECT_FAMILY = "engagementhq"
@@ -48,6 +48,10 @@ PROJECT_AGENCY_RULES = (
     Rule("Public Transport Authority", has={"tags": ["pta"]}),
 )
 
+# Tag words that the latest change of the project agency rules added, and the rules before it.
+ADDED_AGENCY_TAGS = ("dtmi", "taxi", "charter", "on-demand", "passenger transport", "hvs", "heavy vehicle")
+PREVIOUS_PROJECT_AGENCY_RULES = tuple(without(rule, "tags", ADDED_AGENCY_TAGS) for rule in PROJECT_AGENCY_RULES)
+
 # Project status rules; otherwise the lower-cased state, or UNKNOWN_STATUS.
 PROJECT_STATUS_RULES = (
     Rule("closed", has={"tags": ["close"]}),

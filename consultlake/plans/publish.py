@@ -10,6 +10,7 @@ version of the target current.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,14 +42,22 @@ def run_start_micros(c: Collection, run_id: int) -> int | None:
 
 
 def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
-            low: int = MIN_ROWS, high: int = MAX_ROWS) -> PublishOutcome:
-    """Publish run ``run_id`` (default: latest complete) into ``store`` if every guard passes."""
+            low: int = MIN_ROWS, high: int = MAX_ROWS,
+            collect: Callable[[Collection, int], Collection] | None = None) -> PublishOutcome:
+    """Publish run ``run_id`` (default: latest complete) into ``store`` if every guard passes.
+
+    The run's landed bodies are published, or those that ``collect`` fetches for it now.
+    """
     if run_id is None:
         latest = latest_complete_run(c.manifests())
         if latest is None:
             return PublishOutcome(None, False, "no complete run")
         run_id = latest[0]
-    run = c.for_runs([run_id])
+    try:
+        run = collect(c, run_id) if collect else c.for_runs([run_id])
+    except guards.GuardError as err:
+        log.warning("run %s not collected: %s", run_id, err)
+        return PublishOutcome(run_id, False, str(err))
     # The run's checked bodies feed both the validity guard and the consolidation; keeping them
     # (in memory, spilling to disk) reads and checks each body once.
     checked = [run.checked_feeds().persist(), run.checked_pages().persist()]

@@ -2,7 +2,7 @@
 
 ``Collection`` wires the landed tables to the landing and standardisation operators so every job
 reads them the same way: copies of a body removed, bodies checked once, and, when a job concerns
-given runs, the run filter pushed into the Parquet scans before any body is parsed.
+given runs, the bodies of other runs dropped before any body is parsed.
 """
 
 from __future__ import annotations
@@ -15,23 +15,39 @@ from pyspark.sql import functions as F
 from consultlake.functions.json_check import FEED, PROJECT
 from consultlake.operators.standardize import (STANDARD_COLUMNS, standardize_flat,
                                                standardize_projects)
+from consultlake.session import new_work_dir
 from consultlake.sources import landing
 from consultlake.sources.homepages import extract_tokens
 from consultlake.sources.tables import Tables, drop_copies
 
 
 class Collection:
-    """Landed tables of one folder; ``runs`` optionally restricts every body scan to those runs."""
+    """Landed tables of one folder; ``runs`` optionally restricts every body scan to those runs.
 
-    def __init__(self, spark: SparkSession, folder: str, runs: Sequence[int] | None = None):
+    A few run ids become a filter of the scan. A DataFrame with ``run_id``, whose length grows with the history,
+    is joined instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, runs: Sequence[int] | DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
-        self.runs = None if runs is None else sorted({int(r) for r in runs})
+        self.runs = runs if runs is None or isinstance(runs, DataFrame) else sorted({int(r) for r in runs})
         self._memo: dict[str, DataFrame] = {}
 
-    def for_runs(self, runs: Sequence[int]) -> Collection:
+    def for_runs(self, runs: Sequence[int] | DataFrame) -> Collection:
+        if isinstance(runs, DataFrame):
+            # Written first, so Spark knows how short the list is and needn't shuffle bodies to join it.
+            ids, path = runs.select("run_id").distinct(), new_work_dir(self.spark, "runs")
+            ids.coalesce(1).write.parquet(path)
+            runs = self.spark.read.schema(ids.schema).parquet(path)
         return Collection(self.spark, self.tables.folder, runs)
 
+    def with_bodies(self, **tables: DataFrame) -> Collection:
+        """This collection with other ``homepages``, ``feed_bodies`` or ``project_pages``, one row per id."""
+        other = Collection(self.spark, self.tables.folder, self.runs)
+        other._memo.update(tables)
+        return other
+
     def _once(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -39,9 +55,9 @@ class Collection:
 
     def _scan(self, name: str, key: str) -> DataFrame:
         raw = self.tables.read(name)
-        if self.runs is not None:
-            raw = raw.where(F.col("run_id").isin(self.runs))
-        return drop_copies(raw, key)
+        if isinstance(self.runs, DataFrame):
+            return drop_copies(raw, key).join(self.runs, "run_id", "left_semi").select(*raw.columns)
+        return drop_copies(raw if self.runs is None else raw.where(F.col("run_id").isin(self.runs)), key)
 
     # Registry and manifests are small dimension tables, read whole.
     def portals(self) -> DataFrame:

@@ -119,17 +119,14 @@ def fetch_responses(portals: DataFrame, run_id: int, transport: Transport = http
     """Fetch one run for every portal; returns landed ``feed_bodies``, ``homepages``, ``project_pages``.
 
     Raises :class:`consultlake.operators.guards.GuardError` before any request when the registry has an
-    invalid portal, and before any project request when a project portal's homepage yields no token. Each step is fetched once and written by the caller;
-    the returned frames are evaluated lazily, so land them before reading them twice.
+    invalid portal, and before any project request when a project portal's homepage yields no token. Each step is
+    fetched once and written by the caller; the returned frames are evaluated lazily, so land them before reading them twice.
     """
-    from consultlake.operators.audits import validate_portals
+    from consultlake.operators.audits import enforce_valid_portals
     from consultlake.operators.guards import GuardError
     from consultlake.sources.homepages import token_of
 
-    invalid = validate_portals(portals).where(~F.col("ok")).orderBy("portal_id").collect()
-    if invalid:
-        raise GuardError("portals: " + ", ".join(f"{r['portal_id']} ({r['problem']})" for r in invalid))
-
+    enforce_valid_portals(portals)
     first = fetch(first_requests(portals, run_id), transport, **options).cache()
     homepages = first.where(F.col("kind") == "homepage")
     tokens = homepages.select("portal_id", token_of(F.col("http_status"), F.col("body")).alias("token"))

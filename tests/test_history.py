@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from consultlake.operators import history as hist
 from consultlake.operators import reports
+from consultlake.plans import presets
 from tests.helpers import bag
 
 D = datetime.datetime
@@ -96,3 +97,28 @@ def test_multiset_diff_and_duplicates(spark):
     diff = {r.name: (r.new_copies, r.old_copies) for r in reports.multiset_diff(new, old).collect()}
     assert diff == {"n": (2, 1), "m": (1, 2)}
     assert [(r.name, r.copies) for r in reports.duplicates(new).collect()] == [("n", 2)]
+
+
+def test_versions_close_at_a_change_and_bridge_gaps(spark):
+    rows = hist.versions(hist.sightings(standardized(spark), completed(spark))).collect()
+    got = {(r.source, r.portal_id, r.id, r.version): (r.valid_from, r.valid_to, r.runs, r.name) for r in rows}
+    day = [start for _, start in RUNS]
+    assert got == {
+        ("citizenspace", 5, "a", 1): (day[0], day[1], 1, "A1"), ("citizenspace", 5, "a", 2): (day[1], day[2], 1, "A2"),
+        ("citizenspace", 5, "a", 3): (day[2], None, 1, "A3"), ("citizenspace", 5, "b", 1): (day[2], None, 1, "B3"),
+        ("engagementhq", 6, "b", 1): (day[0], day[2], 1, "B1"), ("engagementhq", 6, "b", 2): (day[2], None, 1, "B3e")}
+    same = standardized(spark).withColumns({"name": F.lit(None).cast("string"), "status": F.lit("open"), "agency": F.lit("X")})
+    kept = {(r.source, r.id): (r.version, r.runs, r.valid_to) for r in
+            hist.versions(hist.sightings(same, completed(spark))).collect()}
+    assert kept == {("citizenspace", "a"): (1, 3, None), ("citizenspace", "b"): (1, 1, None), ("engagementhq", "b"): (1, 2, None)}
+
+
+def test_rule_changes_that_reassign_projects(spark):
+    rows = [(1, 5, "a", ["Taxi"], "published"), (2, 5, "a", ["taxi"], "archived"), (2, 5, "b", ["taxi"], "draft"),
+            (1, 5, None, ["HVS"], "published"), (1, 5, None, ["hvs"], "published"), (1, 5, "c", ["dot", "taxi"], "published")]
+    projects = spark.createDataFrame([(*r, None, None) for r in rows], "run_id long, portal_id long, id string, "
+                                     "tag_list array<string>, state string, url string, parent_id string")
+    got = reports.reassigned(projects, presets.PREVIOUS_PROJECT_AGENCY_RULES, presets.PROJECT_AGENCY_RULES)
+    default = presets.DEFAULT_AGENCY
+    assert bag(got.collect()) == bag([(5, "a", default, "Department of Transport", 2, 2),
+                                      (5, None, default, "Main Roads Western Australia", 2, 1)])
