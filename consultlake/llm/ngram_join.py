@@ -59,8 +59,12 @@ def draws(grams: np.ndarray) -> np.ndarray:
 
 
 def _paths(run: int) -> list[int]:
-    """The draws that split the sets in a run, level by level."""
-    return np.random.default_rng(1000 + run).permutation(DRAWS)[:LEVELS].tolist()
+    """The draws that split the sets in a run, level by level.
+
+    Runs share no draw until all have been used, so what one run misses doesn't make the next one miss it.
+    """
+    cycle, place = divmod(run, DRAWS // LEVELS)
+    return np.random.default_rng(1000 + cycle).permutation(DRAWS)[place * LEVELS:][:LEVELS].tolist()
 
 
 def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: float, bucket_rows: int) -> DataFrame:
