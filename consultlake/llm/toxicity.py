@@ -3,6 +3,9 @@
 Only whole documents are labelled. A sentence gets a probability from its words and their beginnings, and
 a document is toxic if any of its sentences is: 1 - product(1 - p), a noisy-or. Training that product on
 document labels shows which sentences carry them, so the model also tells where a text offends.
+
+Length alone doesn't make a text toxic: scores leave out the probability that a sentence has without any
+known word, and faint signs add up only within a passage, not over a whole book.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = range(2, 8)
+PASSAGE = 16  # sentences
 MAX_KNOWN_WORDS = 200_000  # of a worker's memory of words it has scored
 
 
@@ -61,9 +65,15 @@ class SentenceModel:
         return logits
 
 
-def noisy_or(logits: list[float]) -> float:
-    """1 - product(1 - p) of the sentences' probabilities; 0 without sentences."""
-    return float(-np.expm1(-np.logaddexp(0, np.array(logits)).sum())) if logits else 0.0
+def noisy_or(logits: list[float], bias: float) -> float:
+    """The largest 1 - product((1 - p) / (1 - base)) of any ``PASSAGE`` sentences in a row; 0 without sentences.
+
+    ``base`` is the probability of a sentence without features, whose logit is ``bias``. Sentences below it count
+    as such.
+    """
+    above = np.maximum(np.logaddexp(0, np.array(logits, dtype=float)) - np.logaddexp(0, bias), 0)
+    total = np.concatenate([np.zeros(PASSAGE), np.cumsum(above)])
+    return float(-np.expm1(-(total[PASSAGE:] - total[:-PASSAGE]).max())) if logits else 0.0
 
 
 def fit(texts: list[str | None], labels: list[int], min_documents: int = 6, max_features: int = 4000,
@@ -144,7 +154,7 @@ def score(text: Column, model: SentenceModel) -> Column:
             for text in texts:
                 found = list(logits(text))
                 z, sentence = max(found, key=lambda pair: pair[0], default=(-1.0, None))
-                rows.append((noisy_or([x for x, _ in found]), sum(x >= 0 for x, _ in found), sentence if z >= 0 else None))
+                rows.append((noisy_or([x for x, _ in found], model.bias), sum(x >= 0 for x, _ in found), sentence if z >= 0 else None))
             yield pd.DataFrame(rows, columns=["score", "n_toxic_sentences", "worst_sentence"])
 
     return scored(text)

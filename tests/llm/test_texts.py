@@ -81,6 +81,16 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all(r.score < 0.1 for r in rows[100:])
 
 
+def test_long_clean_texts_stay_clean(spark):
+    # Made-up texts: "vorgle" stands for an insult, "grumpf" for a word that is seldom one.
+    model = toxicity.SentenceModel(-7.0, {"vorgle": 9.0, "grumpf": 4.0})
+    page = "The committee met again on Monday to read the minutes. " * 60 + "A grumpf neighbour came too. "
+    clean = [page * (size // len(page)) for size in (100_000, 300_000, 1_000_000, 3_000_000)]
+    rows = toxicity.score_documents(frame(spark, clean + [clean[2] + "You vorgle."]), model).orderBy("doc_id").collect()
+    assert all(r.score < 0.1 for r in rows[:4])
+    assert rows[4].score > 0.8 and "vorgle" in rows[4].worst_sentence
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     if "TOKENIZER_DIR" not in os.environ:
