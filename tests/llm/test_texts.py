@@ -131,6 +131,18 @@ def test_mix_reaches_all_targets(spark):
     assert mixing.mix_to_targets(docs.limit(0), targets, mixing.F.lit(10)).count() == 0
 
 
+def test_rare_categories_do_not_shrink_the_sample(spark, caplog):
+    rows = [(i, "big" if i % 3 == 0 else "small", "en" if i % 2 else "de") for i in range(6000)]
+    docs = spark.createDataFrame(rows + [(6000, "big", None), (6001, "small", "fr")], "doc_id long, source string, lang string")
+    targets = {"source": {"big": 0.2, "other": 0.8}, "lang": {"en": 0.5, "de": 0.39, "fr": 0.1, "other": 0.01}}
+    mixed = mixing.mix_to_targets(docs, targets, mixing.F.lit(10)).collect()
+    total = sum(r.probability for r in mixed)
+    assert total > 4000 and all(r.probability == 1 for r in mixed[6000:])
+    assert abs(sum(r.probability for r in mixed if r.source == "big") / total - 0.2) < 0.01
+    assert abs(sum(r.probability for r in mixed if r.lang == "en") / total - 0.5 / 0.89) < 0.01
+    assert "lang fr" in caplog.text and "lang other" in caplog.text and "source" not in caplog.text
+
+
 def test_threads_follow_quotes(spark):
     # Made-up messages.
     rows = [(1, 0, "user", "How does it work?\nAnd why?"), (1, 1, "assistant", "Another topic"),
