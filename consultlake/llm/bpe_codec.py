@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from consultlake.llm.frames import WorkTables
 from consultlake.llm.pretokens import PieceEncoder, read_spec
 
 AGREE = 4  # tokens in a row that have to be equal on each side of a cut
@@ -78,33 +79,34 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_
 
     The ids are those of the tokenizers library for the whole text without added special tokens, and
     ``decoded`` is what it decodes them to, special tokens included. ``ids_sha256`` is taken of the decimal ids
-    joined by one space. A null text is an empty one: no ids and an empty decoded text. Ids of documents
-    must be unique. The tokenizer must drop white space.
+    joined by one space. A null text is an empty one: no ids and an empty decoded text. Repeated rows and
+    null ids stay rows of their own. The tokenizer must drop white space.
     """
     spark = docs.sparkSession
     spec = spark.sparkContext.broadcast(read_spec(tokenizer_path))
-    kind = dict(docs.dtypes)[id_col]
-    schema = f"id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     schema += ", ids array<int>, decoded string" if with_ids else ""
     columns = [c.strip().split()[0] for c in schema.split(",")]
 
-    def result(doc, n: int, ids: str, decoded: str) -> tuple:
-        row = (doc, n, _sha256(ids), _sha256(decoded))
+    def result(n: int, ids: str, decoded: str) -> tuple:
+        row = (n, _sha256(ids), _sha256(decoded))
         return (*row, [int(i) for i in ids.split()], decoded) if with_ids else row
 
     def decode(encoder: PieceEncoder, ids: list[int]) -> str:
         return encoder.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def short(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only texts go to Python: a column of whole numbers with a null among them would come back as fractions.
+    @F.pandas_udf(schema)
+    def short(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(spec.value)
         plain = encoder.tokenizer.decoder is None  # tokens joined by a space
-        for frame in frames:
+        for texts in batches:
             out = []
-            for doc, text in zip(frame["id"], frame["text"]):
+            for text in texts:
                 found = [v for v in encoder.values(encoder.pieces(text)) if v[0]]
                 ids = " ".join([v[1] for v in found])
                 decoded = " ".join([v[2] for v in found]) if plain else decode(encoder, [int(i) for i in ids.split()])
-                out.append(result(doc, sum([v[0] for v in found]), ids, decoded))
+                out.append(result(sum([v[0] for v in found]), ids, decoded))
             yield pd.DataFrame(out, columns=columns)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,15 +118,17 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
         encoder, frame = _encoder(spec.value), frame.sort_values("part")
         ids = join_tree(encoder.ids, frame["text"].tolist(), [np.frombuffer(i, np.int32).tolist() for i in frame["ids"]])
-        return pd.DataFrame([result(frame["id"].iloc[0], len(ids), " ".join(map(str, ids)), decode(encoder, ids))],
-                            columns=columns)
+        return pd.DataFrame([(frame["row"].iloc[0], *result(len(ids), " ".join(map(str, ids)), decode(encoder, ids)))],
+                            columns=["row", *columns])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = F.length("text")
-    parts = (rows.where(size > leaf_chars)
-             .select("id", "text", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / leaf_chars).cast("int"))).alias("part"))
-             .select("id", "part", F.substring("text", F.col("part") * leaf_chars + 1, F.lit(leaf_chars)).alias("text"))
-             .repartition("id", "part")
-             .mapInPandas(leaves, f"id {kind}, part int, text string, ids binary"))
-    return (rows.where(size <= leaf_chars).mapInPandas(short, schema)
-            .union(parts.groupBy("id").applyInPandas(joined, schema)).withColumnRenamed("id", id_col))
+    # Row keys are stored, so a task that runs again can't mix up the parts of two texts.
+    long = WorkTables(spark, "bpe-codec").write("long", rows.where(size > leaf_chars).withColumn("row", F.monotonically_increasing_id()))
+    parts = (long.select("row", "text", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / leaf_chars).cast("int"))).alias("part"))
+             .select("row", "part", F.substring("text", F.col("part") * leaf_chars + 1, F.lit(leaf_chars)).alias("text"))
+             .repartition("row", "part")
+             .mapInPandas(leaves, "row bigint, part int, text string, ids binary"))
+    whole = parts.groupBy("row").applyInPandas(joined, f"row bigint, {schema}")
+    return (rows.where(size <= leaf_chars).select("id", short("text").alias("found")).select("id", "found.*")
+            .union(long.select("row", "id").join(whole, "row").drop("row")).withColumnRenamed("id", id_col))

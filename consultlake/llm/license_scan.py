@@ -5,6 +5,7 @@ phrases. A hit votes for the diagonal (place in the text minus place in the temp
 phrase would lie. A diagonal with all pairs of its template is an exact occurrence. Votes on
 neighbouring diagonals are merged, so that a phrase with a word added or left out still counts when
 enough of its pairs are found. Everything runs in built-in functions; no text leaves its partition.
+Hits are stored with a key of their row, so a task that runs again can't mix rows up.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from consultlake.llm.frames import WorkTables
+
 #: Phrases that count only where their words stand consecutively, with their labels.
 EXACT_PHRASES = (
     ("gnu general public license", "gpl"),
@@ -53,7 +56,8 @@ def scan_licenses(docs: DataFrame, exact: Sequence[tuple[str, str]] = EXACT_PHRA
     Returns the id, ``n_words``, ``n_base`` (places of exact phrases), ``first_word`` and ``last_word`` (their
     smallest and largest start, words counted from 0, else null), ``base_labels`` and ``labels`` (distinct,
     sorted, comma-joined; empty text without any) and ``score`` (1 with an exact phrase, else the largest
-    share found of a notice that counts, else 0). A null text is an empty one. Ids must be unique.
+    share found of a notice that counts, else 0). A null text is an empty one. Repeated rows and null ids stay
+    rows of their own.
     """
     phrases = [(p.split(), label, True) for p, label in exact] + [(p.split(), label, False) for p, label in notices]
     if any(len(words) < 2 for words, _, _ in phrases):
@@ -67,35 +71,39 @@ def scan_licenses(docs: DataFrame, exact: Sequence[tuple[str, str]] = EXACT_PHRA
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Lower-casing other letters than A-Z changes no ASCII word, except for the Kelvin sign.
     kelvin = "K"
-    words = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(
+    words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.regexp_extract_all(
         F.lower(F.replace(text, F.lit(kelvin), F.lit("ĸ"))), F.lit(WORD), F.lit(0)).alias("words"))
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
                        lambda a, b: F.concat_ws(" ", a, b))
-    placed = words.select("id", F.posexplode(F.concat(pairs, F.array(F.lit(END)))).alias("place", "pair"))
+    placed = words.select("row", "id", F.posexplode(F.concat(pairs, F.array(F.lit(END)))).alias("place", "pair"))
     # The templates are an argument of this function: a few words each.
     hashed = templates.select(F.xxhash64("pair").alias("hash"), F.col("pair").alias("same"), "template", "at",
                               "n_pairs", "label", "exact")
     hits = (placed.withColumn("hash", F.xxhash64("pair")).join(F.broadcast(hashed), "hash")
-            .where(F.col("pair") == F.col("same")))
+            .where(F.col("pair") == F.col("same"))
+            .select("row", F.when(F.col("template") < 0, F.col("id")).alias("id"), "template", "n_pairs", "label", "exact",
+                    (F.col("place") - F.col("at")).alias("diagonal")))
+    hits = WorkTables(docs.sparkSession, "license-scan").write("hits", hits)
 
-    diagonals = (hits.groupBy("id", "template", "n_pairs", "label", "exact", (F.col("place") - F.col("at")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes")))
-    order = Window.partitionBy("id", "template").orderBy("diagonal")
+    diagonals = (hits.groupBy("row", "template", "n_pairs", "label", "exact", "diagonal")
+                 .agg(F.count(F.lit(1)).alias("votes"), F.max("id").alias("id")))
+    order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.lit(drift), F.lit(True))
     spans = (diagonals.withColumn("span", F.when(F.col("exact") | (F.col("template") < 0), F.col("diagonal"))
                                   .otherwise(F.sum(apart.cast("int")).over(order)))
-             .groupBy("id", "template", "n_pairs", "label", "exact", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
+             .groupBy("row", "template", "n_pairs", "label", "exact", "span")
+             .agg(F.max("id").alias("id"), F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
     share = F.least(F.col("votes") / F.col("n_pairs"), F.lit(1.0))
     is_end = F.col("template") < 0
     base = F.col("exact") & (F.col("votes") == F.col("n_pairs"))
     counts = ~is_end & (base | (~F.col("exact") & (share >= min_share)))
     joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    return spans.groupBy("id").agg(
+    return spans.groupBy("row").agg(
+        F.max("id").alias("id"),
         F.max(F.when(is_end, F.col("start"))).cast("long").alias("n_words"),
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         joined(base).alias("base_labels"), joined(counts).alias("labels"),
         F.coalesce(F.max(F.when(counts, share)), F.lit(0.0)).alias("score"),
-    ).withColumnRenamed("id", id_col)
+    ).drop("row").withColumnRenamed("id", id_col)

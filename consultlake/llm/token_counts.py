@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 2_000
     """One row per document: id, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     Counts are those of the tokenizers library for the whole text, without added special tokens. A null
-    text is an empty one and has 0 of both. Ids must be unique. The tokenizer must drop white space. Pieces
+    text is an empty one and has 0 of both. Repeated rows and null ids stay rows of their own. The tokenizer must drop white space. Pieces
     are broadcast if they make up a share of 1 / ``max_frequent`` or more of a sample of one document in 8,
     so there are never more than ``max_frequent``; the choice affects only speed.
     """
@@ -74,15 +74,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 2_000
                 pieces.extend(rare)
                 counts.extend(rare.values())
             ids, nothing = batch.column("id"), pa.nulls(len(texts), pa.string())
-            yield pa.record_batch([ids, nothing, pa.array(tokens, pa.int64()), pa.array(n_bytes, pa.int64())], names)
-            yield pa.record_batch([ids.take(pa.array(owners, pa.int64())), pa.array(pieces, pa.string()),
-                                   pa.array(counts, pa.int64()), pa.nulls(len(owners), pa.int64())], names)
+            row = batch.column("row")
+            yield pa.record_batch([row, ids, nothing, pa.array(tokens, pa.int64()), pa.array(n_bytes, pa.int64())], names)
+            yield pa.record_batch([row.take(pa.array(owners, pa.int64())), pa.nulls(len(owners), ids.type),
+                                   pa.array(pieces, pa.string()), pa.array(counts, pa.int64()),
+                                   pa.nulls(len(owners), pa.int64())], names)
 
-    names = ["id", "piece", "n", "n_bytes"]
+    names = ["row", "id", "piece", "n", "n_bytes"]
     kind = dict(rows.dtypes)["id"]
-    settled = work.write("settled", rows.mapInArrow(settle, f"id {kind}, piece string, n bigint, n_bytes bigint"))
+    # Row keys are stored with what belongs to them, so a task that runs again can't mix them up.
+    settled = work.write("settled", rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        settle, f"row bigint, id {kind}, piece string, n bigint, n_bytes bigint"))
     rare = settled.where(F.col("piece").isNotNull())
     counts = rare.select("piece").distinct().mapInPandas(lengths, "piece string, tokens bigint")
-    left = rare.join(counts, "piece").select("id", (F.col("n") * F.col("tokens")).alias("n"), F.lit(None).alias("n_bytes"))
-    return (settled.where(F.col("piece").isNull()).select("id", "n", "n_bytes").union(left).groupBy("id")
-            .agg(F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens")).withColumnRenamed("id", id_col))
+    left = rare.join(counts, "piece").select("row", "id", (F.col("n") * F.col("tokens")).alias("n"), F.lit(None).alias("n_bytes"))
+    return (settled.where(F.col("piece").isNull()).select("row", "id", "n", "n_bytes").union(left).groupBy("row")
+            .agg(F.max("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
+            .drop("row").withColumnRenamed("id", id_col))

@@ -109,6 +109,20 @@ def test_tokens_equal_those_of_the_library(spark, tokenizer_file):
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_repeated_rows_and_null_ids_stay_apart(spark, tokenizer_file):
+    texts = ["the MIT license " * 100, "quizzaciously vorgled " * 90, "short"]
+    big = 2 ** 60 + 1
+    rows = [(big, texts[0]), (big, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (5, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    encoder = PieceEncoder(read_spec(tokenizer_file), tuple)
+    order = lambda found: sorted(found, key=str)
+    want = order((i, len(encoder.ids(t))) for i, t in rows)
+    assert order((r.doc_id, r.n_tokens) for r in count_tokens(docs, tokenizer_file).collect()) == want
+    encoded = encode_documents(docs, tokenizer_file, leaf_chars=500, with_ids=True).collect()
+    assert order((r.doc_id, tuple(r.ids)) for r in encoded) == order((i, tuple(encoder.ids(t))) for i, t in rows)
+    assert order((r.doc_id, r.n_base) for r in scan_licenses(docs).collect()) == order((i, t.count("MIT license")) for i, t in rows)
+
+
 def test_joined_parts_equal_the_whole(tokenizer_file):
     encoder, rng = PieceEncoder(read_spec(tokenizer_file), tuple), random.Random(1)
     for alphabet in ("abcdefgh", "aab'st  ", "\u00e9\u00c8 \u65e5\u672cab", "''st!!--", "0123 9a", "\U0001f600\u200d"):
