@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from consultlake.llm.frames import WorkTables, connected_components
 from consultlake.llm.grid_order_join import near_vectors
 from consultlake.llm.ngram_join import join_similar_texts
@@ -65,3 +66,12 @@ def test_texts_match_brute_force(spark):
     rows = join_similar_texts(frame, bucket_rows=8).collect()
     assert {r.doc_id: (r.n_links, r.component_id, r.kept) for r in rows} == expected(ids, links)
     assert join_similar_texts(frame.limit(0)).count() == 0
+
+
+def test_one_text_of_a_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("b")), (3, text("c")), (3, text("c")), (3, text("d")), (9, text("e")),
+            (None, text("e")), (4, text("e") + " more"), (None, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    want = [rows[i] for i in (0, 1, 2, 4, 7, 8)]
+    assert sorted(map(tuple, kept), key=str) == sorted(want, key=str)
