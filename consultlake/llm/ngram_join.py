@@ -27,7 +27,7 @@ DRAWS = 64
 LEVELS = 4
 RUNS_AT_ONCE = 8
 MAX_RUNS = 64
-MARGIN = 0.17  # a signature's estimate is off by more than this for one pair in a thousand or fewer
+MARGIN = 0.22  # a signature's estimate is too low by more than this for one pair at 0.8 in 20,000 or fewer
 MAX_BROADCAST_IDS = 2_000_000
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, size=64, dtype=np.uint64) | np.uint64(1)
 _DRAW = np.random.default_rng(12).integers(1, 1 << 32, size=(2, DRAWS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -67,9 +67,23 @@ def _paths(run: int) -> list[int]:
     return np.random.default_rng(1000 + cycle).permutation(DRAWS)[place * LEVELS:][:LEVELS].tolist()
 
 
+def missed_share(threshold: float, levels: int, runs: int) -> float:
+    """The share of pairs at ``threshold`` that no run finds if they have to agree in the draws of ``levels`` levels.
+
+    All runs take their draws from the same signature, so it is summed over the number of draws a pair agrees in.
+    Pairs that agree in too few are never linked.
+    """
+    missed = 0.0
+    for same in range(DRAWS + 1):
+        chance = math.comb(DRAWS, same) * threshold ** same * (1 - threshold) ** (DRAWS - same)
+        together = math.comb(same, levels) / math.comb(DRAWS, levels) if same >= (threshold - MARGIN) * DRAWS else 0.0
+        missed += chance * (1 - together) ** runs
+    return missed
+
+
 def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: float, bucket_rows: int) -> DataFrame:
     """Edges (u, v) that connect the sets whose signatures agree nearly enough in a shared bucket."""
-    found, missed, run = None, 1.0, 0
+    found, deepest, run = None, 1, 0
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in runs_of(frames, ["key", "block_a", "block_b"]):
@@ -86,12 +100,12 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             if len(other):
                 yield pd.DataFrame({"u": ids[other], "v": ids[roots[other]]})
 
-    while missed > 1 - recall and run < MAX_RUNS:
+    while run == 0 or (missed_share(threshold, deepest, run) > 1 - recall and run < MAX_RUNS):
         keys = [F.struct(F.array(*[F.xxhash64(F.lit(r), *[F.get("draws", F.lit(d)) for d in _paths(r)[:level]])
                                    for level in range(1, LEVELS + 1)]).alias("keys"))
                 for r in range(run, run + RUNS_AT_ONCE)]
         active = nodes.select("id", F.explode(F.array(*keys)).alias("path")).select("id", "path.keys")
-        leaves, reached = [], []
+        leaves = []
         for level in range(LEVELS):
             active = active.withColumn("key", F.col("keys")[level])
             shared = active.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -100,11 +114,9 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             last = level == LEVELS - 1
             small = stored if last else stored.where(F.col("n") <= bucket_rows)
             leaves.append(small.select("key", "id"))
-            n_small, n_large = stored.agg(F.count(F.when(F.col("n") <= bucket_rows, 1)),
-                                          F.count(F.when(F.col("n") > bucket_rows, 1))).first()
-            reached.append(n_small + (n_large if last else 0))
-            active = stored.where(F.col("n") > bucket_rows).select("id", "keys")
-            if n_large == 0:
+            large = stored.where(F.col("n") > bucket_rows)
+            active = large.select("id", "keys")
+            if last or not large.limit(1).count():
                 break
         rows = leaves[0]
         for more in leaves[1:]:
@@ -115,10 +127,8 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
                  .mapInPandas(compare, "u bigint, v bigint").distinct())
         edges = work.write(f"run-{run}-edges", edges)
         found = edges if found is None else found.union(edges)
-        total = sum(reached)
-        together = sum(n * threshold ** (level + 1) for level, n in enumerate(reached)) / total if total else 1.0
-        missed *= (1 - together) ** RUNS_AT_ONCE
-        for level in range(len(reached)):
+        deepest = max(deepest, len(leaves))  # the pairs hardest to find are those that only meet there
+        for level in range(len(leaves)):
             work.drop(f"run-{run}-level-{level}")
         run += RUNS_AT_ONCE
     return found

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
+from consultlake.llm import ngram_join
 from consultlake.llm.frames import WorkTables, connected_components
 from consultlake.llm.grid_order_join import near_vectors
 from consultlake.llm.ngram_join import join_similar_texts
@@ -68,6 +69,23 @@ def test_texts_match_brute_force(spark):
     assert join_similar_texts(frame.limit(0)).count() == 0
 
 
+def test_pairs_in_crowded_buckets_are_found_too(spark, monkeypatch):
+    # 400 texts share all but the last words of a long passage, so buckets stay large down to the last level.
+    shared = " ".join(f"s{i}" for i in range(300))
+    texts = [f"{shared} " + " ".join(f"t{i}x{k}" for k in range(20)) for i in range(400)]
+    runs = []
+    paths = ngram_join._paths
+    monkeypatch.setattr(ngram_join, "_paths", lambda run: runs.append(run) or paths(run))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.n_links for r in join_similar_texts(frame, bucket_rows=16).collect()} == {399}
+    agree = np.random.default_rng(4).random((200_000, ngram_join.DRAWS)) < 0.8
+    found = np.zeros(len(agree), bool)
+    for run in set(runs):
+        found |= agree[:, paths(run)].all(axis=1)
+    found &= agree.sum(axis=1) >= (0.8 - ngram_join.MARGIN) * ngram_join.DRAWS
+    assert 1 - found.mean() < 2e-4  # 1e-4 and room for chance
+
+
 def test_one_text_of_a_group_stays_whatever_its_id(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(50))
     rows = [(None, text("a")), (None, text("b")), (3, text("c")), (3, text("c")), (3, text("d")), (9, text("e")),
