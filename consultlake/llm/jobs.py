@@ -18,8 +18,10 @@ from consultlake.llm.mixing import OTHER, mix_to_targets
 from consultlake.llm.ngram_join import join_similar_texts
 from consultlake.llm.quality_ledger import BASE, STANDARD, build_ledger, passes
 from consultlake.llm.quotation_threads import thread_messages
+from consultlake.llm.spelling_variants import group_spellings
 from consultlake.llm.token_counts import count_tokens
 from consultlake.llm.url_filter import filter_urls
+from consultlake.llm.whitening import fit_whitening, whiten
 
 TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENS = 2048
@@ -120,3 +122,27 @@ def threaded_conversations(messages: DataFrame) -> DataFrame:
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose sets of five-word sequences are similar to 0.8 or more: links, components, which to keep."""
     return join_similar_texts(read(spark, folder, "documents"))
+
+
+def spelling_groups(texts: DataFrame) -> DataFrame:
+    """Frequent words of the texts, each with the word that it is probably a misspelling of."""
+    return group_spellings(texts)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All sound vectors on their 32 leading principal components, each scaled to variance 1.
+
+    Entries are first rounded down to 64ths, so totals are exact. ``deviation`` is the squared distance of a vector
+    from the mean, times the square of ``n``. Vectors that are null or hold null, non-finite or huge entries are dropped.
+    """
+    size = lambda x: F.coalesce(F.abs(x) < 2.0 ** 40, F.lit(False))
+    steps = read(spark, folder, "embeddings").where(F.coalesce(F.forall("embedding", size), F.lit(False))).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("steps"))
+    model = fit_whitening(steps, "steps", n_components=32)
+    n, totals = (model.n, model.totals) if model else (0, [])
+    from_mean = F.zip_with("steps", F.array(*map(F.lit, totals)).cast("array<bigint>"), lambda x, total: n * x - total)
+    deviation = F.aggregate(from_mean, F.lit(0).cast("bigint"), lambda sum_, d: sum_ + d * d)
+    rows = steps.select("vec_id", "steps", deviation.alias("deviation"))
+    return whiten(rows, model, "steps", ["vec_id", "deviation"]).select(
+        "vec_id", "component", F.lit(n).cast("bigint").alias("n"), "deviation", "whitened", "explained",
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
