@@ -1,27 +1,26 @@
 """Spelling variants of the words of a corpus, found with an index of variable-length grams.
 
-Every place of a word gives one gram: the shortest text from there that few words share. As a gram depends on
-nothing outside itself, one changed letter affects only the grams that cover it. Each word therefore knows how many
-of its grams a change can spoil at most, and a word one letter away must share one of its rarest grams beyond that
-number. Only the lists of those are merged; what meets there is verified by its edit distance.
+The dictionary holds the starts and ends of words as grams of many lengths, with the number of words that have each.
+A word is taken apart into two grams where their lists are shortest. One changed letter can affect only one of the two,
+so a word one letter away has the other, and only these two lists are merged. What meets there is verified by its
+edit distance.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consultlake.llm.frames import WorkTables
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
 HELD_WORDS = 200_000  # distinct words that a task counts before it passes them on
-GRAM_LENGTHS = (4, 6, 9, 13)
+REACH = 8  # a word is cut where its two parts differ by no more letters than this
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -47,58 +46,29 @@ def count_words(texts: DataFrame, text_col: str = "text", pattern: str = LETTERS
     return whole.mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _grams(work: WorkTables, name: str, words: DataFrame, lengths: Sequence[int], most: int) -> DataFrame:
-    """One gram for each place of each word (id, word), with the number of places that have it.
+def _grams(size: F.Column, start: F.Column, end: F.Column) -> F.Column:
+    """Hashes of the first ``start`` and the last ``end`` letters of ``word``, as grams of words of length ``size``."""
+    # Equal hashes of different grams only add words to verify.
+    return F.array(F.xxhash64(size, F.lit("start"), F.left("word", start)), F.xxhash64(size, F.lit("end"), F.right("word", end)))
 
-    It has the first of ``lengths`` at which no more than ``most`` places have the same, or the last length, or
-    ends with the word. Marks at both ends of a word count as letters.
-    """
 
-    def places_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for i in range(0, len(frame), 1000):
-                part = frame.iloc[i:i + 1000]
-                marked = [f"^{w}$" for w in part["word"]]
-                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), [len(m) - 1 for m in marked]),
-                                    "place": np.concatenate([np.arange(len(m) - 1) for m in marked]),
-                                    "text": [m[p:p + lengths[-1]] for m in marked for p in range(len(m) - 1)]})
-
-    places = words.select("id", "word").mapInPandas(places_of, "id bigint, place int, text string")
-    found = None
-    for length in lengths:
-        at = places.withColumn("gram", F.substring("text", 1, length))
-        shared = work.write(f"{name}-{length}-counts", at.groupBy("gram").agg(F.count(F.lit(1)).alias("places")))
-        # Short grams are few and frequent, so Spark can send them to the places instead of the other way round.
-        at = work.write(f"{name}-{length}", at.join(shared, "gram"))
-        done = F.lit(True) if length == lengths[-1] else F.endswith("gram", F.lit("$")) | (F.col("places") <= most)
-        final = at.where(done).select("id", "place", "gram", "places")
-        found = final if found is None else found.union(final)
-        places = at.where(~done).select("id", "place", "text")
-    return found
-
-
-def _lists(grams: DataFrame, longest: int) -> DataFrame:
-    """The rarest grams of each word: one more than a single changed letter can affect.
-
-    ``spared`` is the number of grams that no change can affect.
-    """
-    # A gram that a word has twice counts as two.
-    again = Window.partitionBy("id", "gram").orderBy("place")
-    row = F.struct("places", "gram", F.row_number().over(again).alias("nth"), F.length("gram").alias("size"), "place")
-    by_word = grams.select("id", row.alias("row")).groupBy("id").agg(F.collect_list("row").alias("rows"))
-    sizes = F.transform(F.sort_array(F.transform("rows", lambda r: F.struct(r["place"], r["size"]))), lambda r: r["size"])
+def _entries(words: DataFrame) -> DataFrame:
+    """The index: a row for each gram that a word of the same length, or one letter longer, may be taken apart into."""
+    size = F.col("size")
+    lengths = F.sequence(F.greatest(F.lit(1), F.ceil((size - REACH) / 2)), F.least(size, F.floor((size + 1 + REACH) / 2)))
+    return (words.withColumn("length", F.explode(lengths))
+            .select("word", "odd", F.explode(_grams(size, F.col("length"), F.col("length"))).alias("gram")))
 
-    def covering(size: F.Column, i: F.Column) -> F.Column:
-        """Grams that cover letter i: those that start up to it and are long enough to reach it."""
-        total = F.lit(1)
-        for back in range(1, longest):
-            total = total + F.when(i >= back, (F.get("sizes", i - back) > back).cast("int")).otherwise(0)
-        return total
 
-    affected = F.array_max(F.transform("sizes", covering))
-    rarest = F.slice(F.sort_array("rows"), 1, F.col("affected") + 1)
-    return (by_word.withColumn("sizes", sizes).withColumn("affected", affected)
-            .select("id", (F.size("rows") - F.col("affected")).alias("spared"), rarest.alias("rows")))
+def _cuts(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """Words with the ``cut`` into a start and an end that the fewest words of the same length share."""
+    lists = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    size, cut = F.col("size"), F.col("cut")
+    cuts = F.sequence(F.greatest(F.lit(1), F.ceil((size - REACH) / 2)), F.least(size - 1, F.floor((size + REACH) / 2)))
+    parts = words.withColumn("cut", F.explode(cuts)).select("word", "cut", F.explode(_grams(size, cut, size - cut)).alias("gram"))
+    # Spark takes the size of exploded words for that of the words and would broadcast them.
+    costs = parts.join(lists.hint("merge"), "gram").repartition("word").groupBy("word", "cut").agg(F.sum("n").alias("n"))
+    return costs.groupBy("word").agg(F.min(F.struct("n", "cut"))["cut"].alias("cut"))
 
 
 def _one_letter_apart(a: F.Column, b: F.Column) -> F.Column:
@@ -112,24 +82,20 @@ def _one_letter_apart(a: F.Column, b: F.Column) -> F.Column:
     return F.when(F.length(a) <= 64, F.levenshtein(a, b, 1) == 1).otherwise((a != b) & same)
 
 
-def _near(lists: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs (a, b) of words that differ by one letter, found by merging the lists of their rarest grams."""
-    entries = lists.join(words, "id").select("word", F.length("word").alias("size"), F.explode("rows").alias("row"))
-    entries = entries.select("word", "size", "row.gram", "row.nth")
-    a = entries.select(F.col("word").alias("a"), "size", "gram", "nth")
-    b = entries.select(F.col("word").alias("b"), F.explode(F.array("size", F.col("size") - 1)).alias("size"), "gram", "nth")
+def near_words(words: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``words`` that differ by exactly one inserted, deleted or replaced letter, each pair once."""
+    # Words one change apart have at most two letters that one of them has an even and the other an odd number of times.
+    odd = F.expr("aggregate(split(word, ''), 0L, (m, c) -> m ^ shiftleft(1L, ascii(c) % 64))")
+    words = words.select("word", F.length("word").alias("size"), odd.alias("odd"))
+    entries = _entries(words)
+    # Pairs are found from their longer word.
+    size, cut = F.length("word"), F.col("cut")
+    lists = F.concat(_grams(size, cut, size - cut), _grams(size - 1, cut, size - cut))
+    probes = _cuts(words, entries).select(F.col("word").alias("b"), odd.alias("odd_b"), F.explode(lists).alias("gram"))
+    alike = F.bit_count(F.col("odd").bitwiseXOR(F.col("odd_b"))) <= 2
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    return a.join(b, ["size", "gram", "nth"]).where(once & _one_letter_apart(F.col("a"), F.col("b"))).select("a", "b")
-
-
-def near_words(work: WorkTables, words: DataFrame, min_length: int, most: int = 32) -> DataFrame:
-    """Pairs (a, b) of ``words`` (id, word) that differ by one inserted, deleted or replaced letter, each pair once."""
-    lists = work.write("lists", _lists(_grams(work, "grams", words, GRAM_LENGTHS, most), GRAM_LENGTHS[-1]))
-    # Where long grams cover a whole short word, a change may affect them all. Two such words meet by shorter grams.
-    short = sorted({min(2, min_length), (min_length + 2) // 2, min_length})
-    rest = work.write("rest", words.join(lists.where(F.col("spared") < 1), "id", "left_semi"))
-    short_lists = work.write("short-lists", _lists(_grams(work, "short-grams", rest, short, most), min_length))
-    return _near(lists, words).union(_near(short_lists, words)).distinct()
+    return (entries.withColumnRenamed("word", "a").join(probes.hint("merge"), "gram").where(alike & once & _one_letter_apart(F.col("a"), F.col("b")))
+            .select("a", "b").distinct())
 
 
 def group_spellings(texts: DataFrame, min_length: int = 5, min_count: int = 3, ratio: float = 2.0,
@@ -147,9 +113,8 @@ def group_spellings(texts: DataFrame, min_length: int = 5, min_count: int = 3, r
         raise ValueError("words need two letters or more, and a form must be more frequent than its variants")
     work = WorkTables(texts.sparkSession, "spelling-variants")
     counts = count_words(texts, text_col, pattern)
-    words = counts.where((F.length("word") >= min_length) & (F.col("n") >= min_count))
-    words = work.write("words", words.withColumn("id", F.monotonically_increasing_id()))
-    pairs = work.write("pairs", near_words(work, words.select("id", "word"), min_length))
+    words = work.write("words", counts.where((F.length("word") >= min_length) & (F.col("n") >= min_count)))
+    pairs = work.write("pairs", near_words(words))
     both = pairs.union(pairs.select("b", "a")).toDF("word", "near")
     best = (both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
             .groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
