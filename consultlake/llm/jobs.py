@@ -18,6 +18,7 @@ from consultlake.llm.mixing import OTHER, mix_to_targets
 from consultlake.llm.ngram_join import join_similar_texts
 from consultlake.llm.quality_ledger import BASE, STANDARD, build_ledger, passes
 from consultlake.llm.quotation_threads import thread_messages
+from consultlake.llm.repeated_passages import remove_repeats
 from consultlake.llm.spelling_variants import group_spellings
 from consultlake.llm.token_counts import count_tokens
 from consultlake.llm.url_filter import filter_urls
@@ -146,3 +147,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return whiten(rows, model, "steps", ["vec_id", "deviation"]).select(
         "vec_id", "component", F.lit(n).cast("bigint").alias("n"), "deviation", "whitened", "explained",
         F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before: sizes and digest."""
+    return remove_repeats(read(spark, folder, "documents"), min_bytes=100)
