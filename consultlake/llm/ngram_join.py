@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from consultlake.llm.frames import WorkTables, connected_components, deal_block_
 
 DRAWS = 64
 LEVELS = 4
+PIVOTS = 4  # sets of a large bucket that all others are compared with first
 RUNS_AT_ONCE = 8
 MAX_RUNS = 64
 MARGIN = 0.22  # a signature's estimate is too low by more than this for one pair at 0.8 in 20,000 or fewer
@@ -81,6 +83,30 @@ def missed_share(threshold: float, levels: int, runs: int) -> float:
     return missed
 
 
+def _near_pivots(bucket: DataFrame, marks: DataFrame, same: float) -> DataFrame:
+    """Rows (key, id) of large buckets with the ``pivot`` that they agree with in ``same`` draws or more, else null.
+
+    ``place`` is the pivot's number within the bucket, or -1.
+    Sets near one pivot are connected through it, so a group of many near copies gives a row per copy and not one
+    for each of the others.
+    """
+    rows = bucket.join(marks, "id")
+    chosen = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id", "marks")) for i in range(PIVOTS)]
+    pivots = rows.groupBy("key").agg(F.array(*[c["id"] for c in chosen]).alias("ids"), F.concat(*[c["marks"] for c in chosen]).alias("pivots"))
+
+    @F.pandas_udf("int")
+    def nearest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for own, others in batches:
+            a = np.frombuffer(b"".join(own), np.uint16).reshape(-1, 1, DRAWS)
+            b = np.frombuffer(b"".join(others), np.uint16).reshape(-1, PIVOTS, DRAWS)
+            near = (a == b).sum(axis=2) >= same
+            yield pd.Series(np.where(near.any(axis=1), near.argmax(axis=1), -1))
+
+    place = nearest("marks", "pivots")
+    return (rows.join(pivots, "key").withColumn("place", place)
+            .select("key", "id", "place", F.when(F.col("place") >= 0, F.get("ids", F.col("place"))).alias("pivot")))
+
+
 def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: float, bucket_rows: int) -> DataFrame:
     """Edges (u, v) that connect the sets whose signatures agree nearly enough in a shared bucket."""
     found, deepest, run = None, 1, 0
@@ -89,14 +115,16 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
         for rows in runs_of(frames, ["key", "block_a", "block_b"]):
             if len(rows) < 2:
                 continue
-            marks = np.frombuffer(b"".join(rows["marks"]), np.uint32).reshape(len(rows), DRAWS)
+            marks = np.frombuffer(b"".join(rows["marks"]), np.uint16).reshape(len(rows), DRAWS)
             same = np.zeros((len(rows),) * 2, np.uint8)
             for d in range(DRAWS):
                 same += marks[:, d, None] == marks[None, :, d]
-            linked = same >= (threshold - MARGIN) * DRAWS
-            roots = local_roots(linked)
-            other = np.flatnonzero(roots != np.arange(len(rows)))
             ids = rows["id"].to_numpy()
+            # Rows of one pivot are connected already: they count as one here.
+            group = rows["place"].to_numpy()
+            roots = local_roots((same >= (threshold - MARGIN) * DRAWS) | ((group[:, None] == group[None, :]) & (group >= 0)))
+            first = np.unique(np.where(group >= 0, group, -2 - np.arange(len(rows))), return_index=True)[1]
+            other = first[roots[first] != first]
             if len(other):
                 yield pd.DataFrame({"u": ids[other], "v": ids[roots[other]]})
 
@@ -112,18 +140,21 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             name = f"run-{run}-level-{level}"
             stored = work.write(name, active.join(shared, "key"))
             last = level == LEVELS - 1
-            small = stored if last else stored.where(F.col("n") <= bucket_rows)
-            leaves.append(small.select("key", "id"))
+            leaves.append(stored.where(F.col("n") <= bucket_rows).select("key", "id"))
             large = stored.where(F.col("n") > bucket_rows)
             active = large.select("id", "keys")
             if last or not large.limit(1).count():
                 break
-        rows = leaves[0]
-        for more in leaves[1:]:
-            rows = rows.union(more)
+        rows = reduce(DataFrame.union, leaves).withColumn("place", F.lit(-1))
+        if len(leaves) == LEVELS:  # buckets that no level could make small
+            crowded = work.write(f"run-{run}-pivots", _near_pivots(large.select("key", "id"), nodes.select("id", "marks"),
+                                                                   (threshold - MARGIN) * DRAWS))
+            rows = rows.union(crowded.select("key", "id", "place"))
+            starred = crowded.where("id != pivot").select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct()
+            found = starred if found is None else found.union(starred)
         dealt = deal_block_pairs(rows, "key", "id", bucket_rows).join(nodes.select("id", "marks"), "id")
         order = ["key", "block_a", "block_b"]
-        edges = (dealt.select(*order, "id", "marks").repartition(*order).sortWithinPartitions(*order)
+        edges = (dealt.select(*order, "id", "place", "marks").repartition(*order).sortWithinPartitions(*order)
                  .mapInPandas(compare, "u bigint, v bigint").distinct())
         edges = work.write(f"run-{run}-edges", edges)
         found = edges if found is None else found.union(edges)
@@ -174,15 +205,16 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, reca
             marks = [draws(s) if len(s) else None for s in sets]
             yield pd.DataFrame({"id": frame["id"],
                                 "key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                                "marks": [None if m is None else m.tobytes() for m in marks]})
+                                "draws": [None if m is None else m.tobytes() for m in marks],
+                                "marks": [None if m is None else m.astype(np.uint16).tobytes() for m in marks]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = work.write("described", texts.mapInPandas(describe, "id bigint, key binary, marks binary"))
+    described = work.write("described", texts.mapInPandas(describe, "id bigint, key binary, draws binary, marks binary"))
     firsts = (described.where(F.col("key").isNotNull()).groupBy("key")
               .agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("copies")))
     classes = work.write("classes", firsts)
     sketch = described.join(classes.select(F.col("class_id").alias("id"), "copies"), "id")
-    number = lambda d: F.conv(F.hex(F.substring("marks", 4 * d + 1, 4)), 16, 10).cast("long")
+    number = lambda d: F.conv(F.hex(F.substring("draws", 4 * d + 1, 4)), 16, 10).cast("long")
     nodes = work.write("nodes", sketch.select("id", "copies", "marks", F.array(*map(number, range(DRAWS))).alias("draws")))
 
     edges = _candidates(work, nodes, threshold, recall, bucket_rows)

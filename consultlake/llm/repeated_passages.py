@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -87,17 +88,25 @@ def tied_suffixes(text: bytes, starts: np.ndarray, size: int) -> np.ndarray:
     return later
 
 
-def _together(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Frames of some size out of many small ones."""
+def _together(parts: Iterator[dict], most: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Frames of some size out of the columns of many texts. A single value stands for all rows of its text."""
     held, n = [], 0
-    for frame in frames:
-        held.append(frame)
-        n += len(frame)
-        if n > 50_000:
-            yield pd.concat(held)
+
+    def frame() -> pd.DataFrame:
+        sizes = [len(part["cut"]) for part in held]
+        return pd.DataFrame({
+            name: list(chain.from_iterable(part[name] for part in held)) if isinstance(value, list)
+            else np.concatenate([part[name] for part in held]) if isinstance(value, np.ndarray)
+            else np.repeat([part[name] for part in held], sizes) for name, value in held[0].items()})
+
+    for part in parts:
+        held.append(part)
+        n += len(part["cut"])
+        if n >= most:
+            yield frame()
             held, n = [], 0
-    if held:
-        yield pd.concat(held)
+    if n:
+        yield frame()
 
 
 def _compare(frame: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
@@ -158,11 +167,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
 
     # Of equal texts, only the first goes on: all others are repeats from end to end.
     long = rows.where(F.length("text") >= min_bytes)
-    whole = work.write("whole", long.select("row", doc.alias("doc"), F.length("text").alias("n"), F.sha2("text", 256).alias("digest")))
+    whole = work.write("whole", long.select("row", doc.alias("doc"), F.length("text").alias("n"), F.unhex(F.sha2("text", 256)).alias("digest")))
     firsts = whole.groupBy("digest").agg(F.min(F.struct("doc", "row"))["row"].alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = work.write("copies", whole.join(firsts.where("copies > 1"), "digest").where(F.col("row") != F.col("first")).select("row", "n"))
 
-    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for frame in frames:
             for row, text in zip(frame["row"], frame["text"]):
                 data = np.frombuffer(text, np.uint8)
@@ -171,11 +180,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
                     found = anchors(data[piece], min_bytes, gram)
                     keep, repeats = _without_periods(text[piece], min_bytes, found)
                     hashes, place, first, count = (f[keep] for f in found)
-                    yield pd.DataFrame({"row": row, "gram": hashes, "repeat": False,
-                                        "cut": (first + offset) << 32 | count << 16 | place - first})
+                    yield {"row": row, "gram": hashes, "repeat": False, "cut": (first + offset) << 32 | count << 16 | place - first}
                     if repeats:
-                        yield pd.DataFrame({"row": row, "gram": 0, "repeat": True,
-                                            "cut": [a + offset << 32 | b + offset for a, b in repeats]})
+                        spans = np.array([a + offset << 32 | b + offset for a, b in repeats])
+                        yield {"row": row, "gram": np.zeros(len(spans), np.int64), "repeat": True, "cut": spans}
 
     marks = work.write("marks", long.select("row", "text").mapInPandas(
         lambda frames: _together(mark(frames)), "row bigint, gram bigint, repeat boolean, cut bigint"))
@@ -183,16 +191,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     shared = own.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     cuts = own.join(shared, "gram", "left_semi").groupBy("row").agg(F.collect_list("cut").alias("cuts"))
 
-    def around(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def around(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for frame in frames:
             for row, doc_, text, packed in zip(frame["row"], frame["doc"], frame["text"], frame["cuts"]):
                 start, count, at = packed >> 32, packed >> 16 & 0xFFFF, packed & 0xFFFF
                 stops = (start + count + min_bytes - 1).tolist()
-                yield pd.DataFrame({"row": row, "doc": doc_, "start": start, "at": at,
-                                    "text": [text[a:b] for a, b in zip(start.tolist(), stops)]})
+                yield {"row": row, "doc": doc_, "cut": start, "at": at, "text": [text[a:b] for a, b in zip(start.tolist(), stops)]}
 
     suffixes = work.write("suffixes", long.select("row", doc.alias("doc"), "text").join(cuts, "row").mapInPandas(
-        lambda frames: _together(around(frames)), "row bigint, doc bigint, start bigint, at bigint, text binary"))
+        lambda frames: _together(around(frames)), "row bigint, doc bigint, cut bigint, at bigint, text binary").withColumnRenamed("cut", "start"))
     order = ["lead", "doc", "row", "start"]
     lead = F.substring("text", F.col("at") + 1, F.lit(gram))
 
@@ -206,6 +213,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
 
     found = work.write("found", suffixes.withColumn("lead", lead).repartitionByRange(*order).sortWithinPartitions(*order)
                        .mapInPandas(compare, "row bigint, start bigint, stop bigint, doc bigint, passage binary"))
+    work.drop("suffixes")
     borders = found.where(F.col("passage").isNotNull()).select("row", "start", "doc", F.unhex(F.md5("passage")).alias("passage"))
     earliest = (borders.groupBy("passage").agg(F.min(F.struct("doc", "row", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("passage", "first"))
