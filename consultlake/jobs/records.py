@@ -9,6 +9,9 @@ from consultlake.functions.dates import lenient_date
 from consultlake.functions.text import join_tags as joined
 from consultlake.operators import standardize as std
 from consultlake.operators.guards import missing_tokens
+from consultlake.session import new_work_dir
+from consultlake.sources.all_fields import by_field
+from consultlake.sources.all_fields import land_all_fields as all_fields
 from consultlake.sources.collection import Collection
 from consultlake.sources.requests import authorized_requests
 
@@ -18,6 +21,11 @@ def land_flat_records(spark: SparkSession, folder: str) -> DataFrame:
     return Collection(spark, folder).flat_records()
 
 
+def land_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """All fields of all flat feeds, landed in one table of typed columns, as a row per record and field."""
+    return by_field(all_fields(Collection(spark, folder).checked_feeds(), new_work_dir(spark, "all-fields")))
+
+
 def land_project_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per project of every valid project envelope, with the nine raw columns."""
     return Collection(spark, folder).project_records()
