@@ -97,8 +97,8 @@ def _near_pivots(bucket: DataFrame, marks: DataFrame, same: float) -> DataFrame:
     @F.pandas_udf("int")
     def nearest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for own, others in batches:
-            a = np.frombuffer(b"".join(own), np.uint16).reshape(-1, 1, DRAWS)
-            b = np.frombuffer(b"".join(others), np.uint16).reshape(-1, PIVOTS, DRAWS)
+            a = np.frombuffer(b"".join(own), np.uint8).reshape(-1, 1, DRAWS)
+            b = np.frombuffer(b"".join(others), np.uint8).reshape(-1, PIVOTS, DRAWS)
             near = (a == b).sum(axis=2) >= same
             yield pd.Series(np.where(near.any(axis=1), near.argmax(axis=1), -1))
 
@@ -115,15 +115,16 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
         for rows in runs_of(frames, ["key", "block_a", "block_b"]):
             if len(rows) < 2:
                 continue
-            marks = np.frombuffer(b"".join(rows["marks"]), np.uint16).reshape(len(rows), DRAWS)
+            marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), DRAWS)
             same = np.zeros((len(rows),) * 2, np.uint8)
             for d in range(DRAWS):
                 same += marks[:, d, None] == marks[None, :, d]
             ids = rows["id"].to_numpy()
-            # Rows of one pivot are connected already: they count as one here.
-            group = rows["place"].to_numpy()
-            roots = local_roots((same >= (threshold - MARGIN) * DRAWS) | ((group[:, None] == group[None, :]) & (group >= 0)))
-            first = np.unique(np.where(group >= 0, group, -2 - np.arange(len(rows))), return_index=True)[1]
+            linked, group, first = same >= (threshold - MARGIN) * DRAWS, rows["place"].to_numpy(), np.arange(len(rows))
+            if group.max() >= 0:  # rows near one pivot are connected already and count as one
+                linked |= (group[:, None] == group[None, :]) & (group >= 0)
+                first = np.unique(np.where(group >= 0, group, -2 - first), return_index=True)[1]
+            roots = local_roots(linked)
             other = first[roots[first] != first]
             if len(other):
                 yield pd.DataFrame({"u": ids[other], "v": ids[roots[other]]})
@@ -206,7 +207,7 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, reca
             yield pd.DataFrame({"id": frame["id"],
                                 "key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                                 "draws": [None if m is None else m.tobytes() for m in marks],
-                                "marks": [None if m is None else m.astype(np.uint16).tobytes() for m in marks]})
+                                "marks": [None if m is None else m.astype(np.uint8).tobytes() for m in marks]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = work.write("described", texts.mapInPandas(describe, "id bigint, key binary, draws binary, marks binary"))

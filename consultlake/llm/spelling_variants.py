@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from consultlake.llm.frames import WorkTables
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
-HELD_WORDS = 200_000  # distinct words that a task counts before it passes them on
+HELD_WORDS = 100_000  # distinct words that a task counts before it passes them on
 REACH = 8  # a word is cut where its two parts differ by no more letters than this
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
