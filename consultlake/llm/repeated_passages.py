@@ -189,7 +189,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
         lambda frames: _together(mark(frames)), "row bigint, gram bigint, repeat boolean, cut bigint"))
     own = marks.where("not repeat").select("row", "gram", "cut").join(copies, "row", "left_anti")
     shared = own.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    cuts = own.join(shared, "gram", "left_semi").groupBy("row").agg(F.collect_list("cut").alias("cuts"))
+    cuts = work.write("cuts", own.join(shared, "gram", "left_semi").groupBy("row").agg(F.collect_list("cut").alias("cuts")))
+    periods = work.write("periods", marks.where("repeat").join(copies, "row", "left_anti").select("row", "cut"))
+    work.drop("marks")
 
     def around(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for frame in frames:
@@ -198,8 +200,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
                 stops = (start + count + min_bytes - 1).tolist()
                 yield {"row": row, "doc": doc_, "cut": start, "at": at, "text": [text[a:b] for a, b in zip(start.tolist(), stops)]}
 
-    suffixes = work.write("suffixes", long.select("row", doc.alias("doc"), "text").join(cuts, "row").mapInPandas(
-        lambda frames: _together(around(frames)), "row bigint, doc bigint, cut bigint, at bigint, text binary").withColumnRenamed("cut", "start"))
+    suffixes = long.select("row", doc.alias("doc"), "text").join(cuts, "row").mapInPandas(
+        lambda frames: _together(around(frames)), "row bigint, doc bigint, cut bigint, at bigint, text binary").withColumnRenamed("cut", "start")
     order = ["lead", "doc", "row", "start"]
     lead = F.substring("text", F.col("at") + 1, F.lit(gram))
 
@@ -213,7 +215,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
 
     found = work.write("found", suffixes.withColumn("lead", lead).repartitionByRange(*order).sortWithinPartitions(*order)
                        .mapInPandas(compare, "row bigint, start bigint, stop bigint, doc bigint, passage binary"))
-    work.drop("suffixes")
     borders = found.where(F.col("passage").isNotNull()).select("row", "start", "doc", F.unhex(F.md5("passage")).alias("passage"))
     earliest = (borders.groupBy("passage").agg(F.min(F.struct("doc", "row", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("passage", "first"))
@@ -221,7 +222,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     packed = F.shiftleft("start", 32).bitwiseOR(F.col("stop")).alias("span")
     spans = (found.where(F.col("passage").isNull()).select("row", packed)
              .union(beyond.withColumn("stop", F.col("start") + min_bytes).select("row", packed))
-             .union(marks.where("repeat").join(copies, "row", "left_anti").select("row", "cut"))
+             .union(periods)
              .union(copies.select("row", F.col("n").cast("long"))))  # from 0 to n
     spans = work.write("spans", spans.groupBy("row").agg(F.collect_list("span").alias("spans")))
 
