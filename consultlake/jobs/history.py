@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from consultlake.functions.rules import Rule
 from consultlake.operators import history as hist
-from consultlake.operators.audits import run_portal_grid
+from consultlake.operators.audits import body_counts, run_portal_grid
 from consultlake.operators import reports
 from consultlake.operators.consolidate import published_rows
+from consultlake.operators.rule_words import rule_word_candidates
 from consultlake.operators.runs import complete_manifest_runs, completed_runs, last_two_complete_runs
 from consultlake.operators.standardize import project_agency, project_agency_rule, with_tags
-from consultlake.plans.presets import PREVIOUS_PROJECT_AGENCY_RULES, PROJECT_AGENCY_RULES, PUBLISHED_COLUMNS
+from consultlake.operators.trends import running_at_once, sudden_drops
+from consultlake.plans.presets import (PREVIOUS_PROJECT_AGENCY_RULES, PROJECT_AGENCY_RULES, PROJECT_FAMILY,
+                                       PUBLISHED_COLUMNS)
 from consultlake.plans.store import SnapshotStore
 from consultlake.session import new_work_dir
 from consultlake.sources.collection import Collection
@@ -151,6 +154,29 @@ def portal_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"))
 
 
+def portal_drops(spark: SparkSession, folder: str, share: float = 0.5, factor: float = 3.0) -> DataFrame:
+    """Completed runs in which a portal lost most of the listings it usually has; the total may still be in bounds."""
+    c = Collection(spark, folder)
+    runs = complete_manifest_runs(c.manifests())
+    c = c.for_runs(runs)
+    counts = body_counts(c.checked_feeds(), c.checked_pages()).select("run_id", "portal_id", "published")
+    grid = run_portal_grid(runs, c.portals().select("portal_id")).join(counts, ["run_id", "portal_id"], "left")
+    return sudden_drops(grid.withColumn("rows", F.coalesce("published", F.lit(0))), share, factor)
+
+
+def open_consultation_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many consultations each agency runs at the same time, from the current row of every listing."""
+    return running_at_once(published_rows(current_listings(spark, folder)))
+
+
+def agency_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag words of projects that no agency rule covers, and the agency that other projects with the word have."""
+    current = published_rows(current_listings(spark, folder)).where(F.col("source") == PROJECT_FAMILY)
+    path = new_work_dir(spark, "rule_words")
+    current.select("tags", "agency").write.parquet(path)
+    return rule_word_candidates(spark.read.schema("tags string, agency string").parquet(path))
+
+
 def dropped_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised records of every run that the open/closed filter drops."""
     return reports.dropped(Collection(spark, folder).standardized())

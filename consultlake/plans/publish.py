@@ -21,6 +21,7 @@ from consultlake.operators.consolidate import consolidate, status_summary
 from consultlake.operators.runs import latest_complete_run
 from consultlake.plans.presets import MAX_ROWS, MIN_ROWS
 from consultlake.plans.store import SnapshotStore
+from consultlake.plans.whole_runs import last_whole_runs
 from consultlake.sources.collection import Collection
 
 log = logging.getLogger("consultlake.publish")
@@ -41,6 +42,21 @@ def run_start_micros(c: Collection, run_id: int) -> int | None:
     return None if row is None else row["us"]
 
 
+def stage_guarded(store: SnapshotStore, listings: DataFrame, label: str, low: int, high: int) -> tuple[str, int]:
+    """Write ``listings`` once beside the target, log their summary and apply the schema and row-count guards to them.
+
+    Returns the staged folder and its rows; raises :class:`GuardError`, the target being as it was.
+    """
+    staged_path = store.stage(listings)
+    staged = store.spark.read.parquet(staged_path)
+    for row in status_summary(staged).collect():
+        log.info("%s: %s %s %s rows", label, row["source"], row["status"], row["rows"])
+    guards.schema_result(staged.columns)
+    rows = staged.count()
+    guards.row_count_result(rows, low, high)
+    return staged_path, rows
+
+
 def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
             low: int = MIN_ROWS, high: int = MAX_ROWS,
             collect: Callable[[Collection, int], Collection] | None = None) -> PublishOutcome:
@@ -65,13 +81,7 @@ def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
         guards.enforce_tokens(guards.missing_tokens(run.project_pages(), run.homepages(), run.tokens(),
                                                     run.portals()))
         guards.enforce_valid_bodies(run.quarantine())
-        staged_path = store.stage(consolidate(run.standardized()))
-        staged: DataFrame = c.spark.read.parquet(staged_path)
-        for row in status_summary(staged).collect():
-            log.info("run %s: %s %s %s rows", run_id, row["source"], row["status"], row["rows"])
-        guards.schema_result(staged.columns)
-        rows = staged.count()
-        guards.row_count_result(rows, low, high)
+        staged_path, rows = stage_guarded(store, consolidate(run.standardized()), f"run {run_id}", low, high)
     except guards.GuardError as err:
         log.warning("run %s not published: %s", run_id, err)
         return PublishOutcome(run_id, False, str(err))
@@ -80,3 +90,18 @@ def publish(c: Collection, store: SnapshotStore, run_id: int | None = None,
             df.unpersist()
     store.commit(staged_path, run_id=run_id, started_us=run_start_micros(c, run_id))
     return PublishOutcome(run_id, True, "", rows)
+
+
+def publish_best_available(c: Collection, store: SnapshotStore, low: int = MIN_ROWS, high: int = MAX_ROWS) -> PublishOutcome:
+    """Publish each portal's listings from the last run that landed it whole, if the union passes the guards."""
+    sources = last_whole_runs(c)
+    for row in c.portals().join(sources, "portal_id", "left").select("portal", "run_id").orderBy("portal").collect():
+        log.info("%s: %s", row["portal"], "never landed whole" if row["run_id"] is None else f"run {row['run_id']}")
+    try:
+        rows = consolidate(c.for_landings(sources).standardized())
+        staged_path, n = stage_guarded(store, rows, "best available", low, high)
+    except guards.GuardError as err:
+        log.warning("best available listings not published: %s", err)
+        return PublishOutcome(None, False, str(err))
+    store.commit(staged_path, run_id=None, started_us=None)
+    return PublishOutcome(None, True, "", n)

@@ -42,6 +42,13 @@ class Collection:
             runs = self.spark.read.schema(ids.schema).parquet(path)
         return Collection(self.spark, self.tables.folder, runs)
 
+    def for_landings(self, pairs: DataFrame) -> Collection:
+        """This collection with only the bodies of the (``run_id``, ``portal_id``) in ``pairs``, a stored table."""
+        keys = ["run_id", "portal_id"]
+        return self.with_bodies(**{name: bodies.join(pairs.select(*keys), keys, "left_semi").select(*bodies.columns)
+                                   for name, bodies in (("feed_bodies", self.feed_bodies()),
+                                                        ("project_pages", self.project_pages()))})
+
     def with_bodies(self, **tables: DataFrame) -> Collection:
         """This collection with other ``homepages``, ``feed_bodies`` or ``project_pages``, one row per id."""
         other = Collection(self.spark, self.tables.folder, self.runs)

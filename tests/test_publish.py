@@ -7,8 +7,9 @@ import pytest
 from consultlake.jobs import publishing
 from consultlake.operators import guards
 from consultlake.plans.presets import PUBLISHED_COLUMNS
-from consultlake.plans.publish import publish
+from consultlake.plans.publish import publish, publish_best_available
 from consultlake.plans.store import SnapshotStore
+from consultlake.plans.whole_runs import last_whole_runs
 from consultlake.sources.collection import Collection
 from tests.helpers import T0, bag, write_folder
 import datetime
@@ -99,3 +100,22 @@ def test_publish_twice_equals_once(spark, scratch_dir):
     once = bag(store.current().collect())
     publish(c, store)
     assert bag(store.current().collect()) == once
+
+
+def test_best_available_takes_each_portal_from_its_last_whole_run(spark, scratch_dir):
+    days = [T0 + datetime.timedelta(days=i) for i in range(8)]
+    part = json.dumps({"data": json.loads(page(1))["data"], "meta": {"total": 150}})
+    feeds = [(i, i, 1, day, 200, "application/json", listing_feed(8 + i) if i < 2 else "[{") for i, day in enumerate(days)]
+    feeds.append((90, 7, 3, days[7], 200, "application/json", "[]"))  # portal 3 landed an empty list last
+    feeds.append((91, 6, 3, days[6], 200, "application/json", listing_feed(5)))
+    folder = write_folder(
+        scratch_dir + "/in", feed_bodies=feeds, published_listings=OLD,
+        project_pages=[(1, 5, 2, 1, 100, T0, 200, page(4)), (2, 6, 2, 1, 100, T0, 200, part), (3, 6, 2, 2, 100, T0, 500, page(9)),
+                       (4, 7, 2, 1, 100, T0, 200, part)],
+        run_manifests=[(i, day, day, "failed" if i == 5 else "complete") for i, day in enumerate(days)])
+    c = Collection(spark, folder)
+    assert {(r.portal_id, r.run_id) for r in last_whole_runs(c).collect()} == {(1, 1), (2, 5), (3, 7)}
+    rows = publishing.publish_best_available(spark, folder).collect()
+    assert sorted(r.name for r in rows) == sorted([f"Listing {i}" for i in range(9)] + [f"P{i}" for i in range(4)])
+    store = publishing.seeded_store(spark, c, "test")
+    assert not publish_best_available(c, store, low=14).published and bag(store.current().collect()) == bag(OLD)
