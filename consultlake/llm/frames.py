@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consultlake.session import new_work_dir
@@ -82,6 +82,26 @@ def deal_block_pairs(rows: DataFrame, key: str, row_id: str, block_rows: int) ->
             .drop("_blocks", "_other"))
 
 
+def number_rows(work: WorkTables, rows: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the place of each row among those of its ``key``, from 0 in ``order``; null is one key.
+
+    Rows are sorted over all tasks and stored, then numbered within each file. A key that goes on from file to
+    file, however many rows it has, only adds what earlier files hold; there are fewer such offsets than files.
+    """
+    by = [F.col(key).asc_nulls_first(), *order]
+    stored = work.write(f"{name}-sorted", rows.repartitionByRange(*by).sortWithinPartitions(*by)).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    earlier = Window.partitionBy(key).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    held = (stored.groupBy(key, "_file").agg(F.count(F.lit(1)).alias("_n"))
+            .select(F.col(key).alias("_key"), F.col("_file").alias("_in"), F.sum("_n").over(earlier).alias("_before"))
+            .where(F.col("_before") > 0))
+    place = F.row_number().over(Window.partitionBy(key, "_file").orderBy("_at")) - 1
+    return (stored.withColumn(name, place)
+            .join(F.broadcast(held), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_file") == F.col("_in")), "left")
+            .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+            .drop("_file", "_at", "_key", "_in", "_before"))
+
+
 def local_roots(linked: np.ndarray) -> np.ndarray:
     """The smallest index reachable from each index of a symmetric boolean link matrix."""
     n = len(linked)

@@ -1,51 +1,124 @@
 """Conversations in reply order, with quoted text replaced by links to what it quotes.
 
-Messages quote others by lines that begin with ``>``, one more for each level. A quoted line is normalised,
-hashed and looked up among the lines that earlier messages of the conversation wrote themselves. The message
-that wrote most of what is quoted at the first level is the one replied to, and quotes are left out.
+Messages quote others by lines that begin with ``>``, one more for each level. Successive lines of one level form
+a passage. Its short word sequences are hashed and looked up among those that earlier messages of the
+conversation wrote themselves, so a quote is also found when it was wrapped anew or holds only part of a line.
+Passages that are found are left out of the text; other lines that begin with ``>``, such as code, stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+import sys
+from collections.abc import Iterator
+from itertools import groupby
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from consultlake.llm.frames import WorkTables, number_rows
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+QUOTE = re.compile(r"(?:[ \t]*>)+")
+LINE_END = re.compile(r"\r?\n")
+#: Words in a sequence that is looked up. Shorter passages are looked up whole, among whole lines and passages.
+SEQUENCE = 4
+
+
+def passages(text: str) -> Iterator[tuple[int, int, int, str]]:
+    """(level, first line, last line, words) of each passage; short lines of a message's own text also by themselves."""
+    lines = []
+    for n, line in enumerate(LINE_END.split(text)):
+        mark = QUOTE.match(line)
+        words = (line[mark.end():] if mark else line).lower().split()
+        lines.append((mark.group().count(">") if mark else 0, n, words))
+    for level, found in groupby(lines, key=lambda line: line[0]):
+        run = list(found)
+        words = [word for line in run for word in line[2]]
+        if words:
+            yield level, run[0][1], run[-1][1], " ".join(words)
+        if level == 0 and len(run) > 1:
+            yield from ((0, n, n, " ".join(line)) for _, n, line in run if 0 < len(line) < SEQUENCE)
+
+
+def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        found = [(row, *passage) for row, text in zip(frame["row"], frame["text"]) for passage in passages(text)]
+        yield pd.DataFrame(found, columns=["row", "level", "first", "last", "words"])
 
-from consultlake.llm.frames import WorkTables
 
-QUOTE = r"^(?:[ \t]*>)+[ \t]?"
+def _sequences(text: Column) -> Column:
+    """Distinct hashes of all sequences of ``SEQUENCE`` words, or of the whole text if it is shorter."""
+    words = F.split(text, " ")
+    joined = words
+    for n in range(1, SEQUENCE):
+        rest = F.slice(words, n + 1, F.greatest(F.size(words) - n, F.lit(0)))
+        # Where the text has ended, the sequence is null.
+        joined = F.zip_with(joined, rest, lambda a, b: F.concat(a, F.lit(" "), b))
+    full = F.filter(joined, lambda s: s.isNotNull())
+    return F.array_distinct(F.transform(F.when(F.size(full) > 0, full).otherwise(F.array(text)), lambda s: F.xxhash64(s)))
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
+    def own(text, cuts):
+        if cuts is None or not len(cuts):
+            return text
+        gone = {n for first, last in cuts for n in range(first, last + 1)}
+        return "\n".join(line for n, line in enumerate(LINE_END.split(text)) if n not in gone).strip()
+    return pd.Series([own(t, c) for t, c in zip(text, cuts)], dtype=object)
+
+
+def link_quotes(work: WorkTables, messages: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Passages of ``messages`` (row, conv, turn, text) that quote earlier ones, with the turn of their ``writer``.
+
+    At least ``min_share`` of a passage's word sequences must stand in earlier messages of the conversation. Of equal
+    sequences the latest counts; the writer is the one of most sequences, of equals the latest.
+    """
+    placed = messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull())
+    found = (placed.select("row", "text").mapInPandas(_parse, "row long, level int, first int, last int, words string")
+             .select("row", "level", "first", "last", _sequences(F.col("words")).alias("hashes")))
+    found = work.write("passages", found.join(placed.select("row", "conv", "turn"), "row"))
+    each = found.withColumn("hash", F.explode("hashes"))
+    quotes = each.where("level > 0").select("conv", "hash", "turn", "row", "level", "first", "last", F.size("hashes").alias("n"))
+    # Only what some message of the conversation quotes is needed of the originals, once for each message.
+    wanted = quotes.select("conv", "hash").distinct()
+    own = each.where("level = 0").select("conv", "hash", "turn").join(wanted, ["conv", "hash"], "left_semi").distinct()
+    earlier = Window.partitionBy("conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    passage = ["row", "conv", "turn", "level", "first", "last"]
+    return (quotes.unionByName(own, allowMissingColumns=True)
+            .withColumn("writer", F.max(F.when(F.col("row").isNull(), F.col("turn"))).over(earlier))
+            .where(F.col("row").isNotNull() & F.col("writer").isNotNull())
+            .groupBy(*passage, "n", "writer").agg(F.count(F.lit(1)).alias("size"))
+            .groupBy(*passage, "n").agg(F.sum("size").alias("found"), F.max(F.struct("size", "writer")).alias("best"))
+            .where(F.col("found") >= min_share * F.col("n")).select(*passage, "best.size", "best.writer"))
 
 
 def thread_messages(messages: DataFrame, template: str = "<|{role}|>\n{text}\n", conv_col: str = "conv_id",
                     turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per message with its place in the conversation and its own text.
 
-    Returns the conversation and turn, ``role``, ``parent_turn`` (the message replied to; null if it quotes none),
-    ``quote_levels`` (deepest level quoted), ``thread`` (turn of the first message up the replies), ``place`` (from 0, by
-    thread and turn, so a reply follows what it answers) and ``formatted`` (own text in ``template``). Of equal
-    lines in several earlier messages, the latest counts; of equally quoted messages, the latest too. Quotes that
-    match no earlier message are left out all the same. Repeated rows stay, with equal values but their own places. Messages
-    without a turn reply to nothing; a null role is ``user`` and a null text is empty.
+    Returns the conversation and turn, ``role``, ``parent_turn`` (the message replied to: the one that wrote most of what
+    is quoted at the lowest level with a quote that is found; null without any), ``quote_levels`` (deepest level
+    with such a quote), ``thread`` (turn of the first message up the replies), ``place`` (from 0, by thread and turn, so
+    a reply follows what it answers) and ``formatted`` (own text in ``template``). Lines that begin with ``>`` but quote
+    no earlier message stay in the text. Repeated rows stay, with equal values but their own places. Messages
+    without a conversation or turn reply to nothing; a null role is ``user`` and a null text is empty.
     """
     work = WorkTables(messages.sparkSession, "threads")
-    rows = messages.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
-                           F.coalesce(role_col, F.lit("user")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    lines = rows.select("conv", "turn", F.explode(F.split("text", "\r?\n")).alias("line"))
-    mark = F.regexp_extract("line", QUOTE, 0)
-    plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", QUOTE, ""), r"\s+", " ")))
-    lines = (lines.select("conv", "turn", F.length(F.regexp_replace(mark, "[^>]", "")).alias("level"), plain.alias("plain"))
-             .where((F.col("plain") != "") & F.col("turn").isNotNull())
-             .groupBy("conv", "turn", "level", F.xxhash64("plain").alias("hash"))
-             .agg(F.max(F.length("plain")).alias("size")))
-    # All lines of one hash in the order of their turns: what a quote finds is the last writer before it.
-    earlier = Window.partitionBy("conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    quoted = (lines.where(F.col("level") <= 1)
-              .withColumn("writer", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
-              .where((F.col("level") == 1) & F.col("writer").isNotNull())
-              .groupBy("conv", "turn", "writer").agg(F.sum("size").alias("size"))
-              .groupBy("conv", "turn").agg(F.max(F.struct("size", "writer"))["writer"].alias("parent")))
-    levels = lines.groupBy("conv", "turn").agg(F.max("level").alias("levels"))
+    rows = work.write("messages", messages.select(
+        F.monotonically_increasing_id().alias("row"), F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
+        F.coalesce(role_col, F.lit("user")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text")))
+    linked = work.write("linked", link_quotes(work, rows))
+    parents = (linked.groupBy("conv", "turn", "level", "writer").agg(F.sum("size").alias("size"))
+               .groupBy("conv", "turn").agg(F.max(F.struct(F.negative("level"), "size", "writer"))["writer"].alias("parent"),
+                                            F.max("level").alias("levels")))
     turns = rows.where(F.col("turn").isNotNull()).select("conv", "turn").distinct()
-    up = work.write("up-0", turns.join(quoted, ["conv", "turn"], "left").join(levels, ["conv", "turn"], "left")
+    up = work.write("up-0", turns.join(parents, ["conv", "turn"], "left")
                     .withColumn("thread", F.coalesce("parent", "turn"))
                     .withColumn("open", F.col("parent").isNotNull()))
     step = 0
@@ -60,10 +133,13 @@ def thread_messages(messages: DataFrame, template: str = "<|{role}|>\n{text}\n",
         up = work.write(f"up-{step}", up.where("NOT open").select(moved.columns).union(moved))
         work.drop(f"up-{step - 1}")
     up = up.drop("open")
-    own = F.trim(F.array_join(F.filter(F.split("text", "\r?\n"), lambda line: ~line.rlike(QUOTE)), "\n"))
+    cuts = linked.groupBy("row").agg(F.collect_list(F.array("first", "last")).alias("cuts"))
     before, between, after = template.split("{role}")[0], *template.split("{role}")[1].split("{text}")
-    order = Window.partitionBy("conv").orderBy(F.col("thread").asc_nulls_last(), "turn")
-    return (rows.join(up, ["conv", "turn"], "left").select(
-        F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), "role", F.col("parent").alias("parent_turn"),
-        F.coalesce("levels", F.lit(0)).alias("quote_levels"), "thread", (F.row_number().over(order) - 1).alias("place"),
-        F.concat(F.lit(before), "role", F.lit(between), own, F.lit(after)).alias("formatted")))
+    done = (rows.join(up, ["conv", "turn"], "left").join(cuts, "row", "left")
+            .withColumn("own", _without("text", "cuts")).select(
+                "conv", "turn", "role", F.col("parent").alias("parent_turn"),
+                F.coalesce("levels", F.lit(0)).alias("quote_levels"), "thread",
+                F.concat(F.lit(before), "role", F.lit(between), "own", F.lit(after)).alias("formatted")))
+    placed = number_rows(work, done, "conv", [F.col("thread").asc_nulls_last(), F.col("turn").asc_nulls_last()], "place")
+    return placed.select(F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), "role", "parent_turn", "quote_levels",
+                         "thread", "place", "formatted")

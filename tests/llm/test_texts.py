@@ -169,3 +169,42 @@ def test_threads_follow_quotes(spark):
     assert [got[1, t].place for t in range(5)] == [0, 3, 1, 2, 4]
     assert got[1, 3].formatted == "<|user|>\nThanks\n" and got[1, 3].quote_levels == 2
     assert got[2, 0].parent_turn is None and got[2, None].place == 1
+    assert got[1, 4].formatted == "<|user|>\n> never said\nHm\n"
+
+
+def test_quotes_are_found_at_any_level_and_wrapped_anew(spark):
+    # Made-up messages.
+    first = "Please send the signed minutes of the March meeting to all members before Friday"
+    rows = [(1, 0, first), (1, 1, "An aside about something else entirely, not quoted"),
+            (1, 2, ">> please send the signed minutes of the\n>>   March meeting to all members\nDone"),
+            (1, 3, "> minutes of the March meeting\n\nWhich ones?\n>>> print(1)"), (1, 4, "> Done\r\nThanks"),
+            (1, 5, None), (None, 1, first), (None, 2, "> " + first), (2, 0, "> " + first), (1, 4, "> Done\r\nThanks"),
+            (3, 0, "a " * 50_000), (3, 1, "> a a a a a a\n" * 9000 + "b")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", mixing.F.lit("user"))
+    got = sorted(thread_messages(messages, "{role}:{text}").collect(), key=lambda r: (r.conv_id or 0, r.turn, r.place))
+    assert [(r.conv_id, r.turn, r.parent_turn, r.quote_levels, r.thread, r.place) for r in got[2:]] == [
+        (1, 0, None, 0, 0, 0), (1, 1, None, 0, 1, 5), (1, 2, 0, 2, 0, 1), (1, 3, 0, 1, 0, 2), (1, 4, 2, 1, 0, 3), (1, 4, 2, 1, 0, 4),
+        (1, 5, None, 0, 5, 6), (2, 0, None, 0, 0, 0), (3, 0, None, 0, 0, 0), (3, 1, 0, 1, 0, 1)]
+    assert [r.formatted for r in got[4:8]] == ["user:Done", "user:Which ones?\n>>> print(1)", "user:Thanks", "user:Thanks"]
+    assert [r.formatted for r in got[:2]] == ["user:" + first, "user:> " + first] and got[-1].formatted == "user:b"
+    assert thread_messages(messages.limit(0)).count() == 0
+
+
+def test_quoted_words_match_every_earlier_message(spark):
+    rng = random.Random(8)
+    texts = []
+    for turn in range(60):  # Made-up messages: each quotes a piece of an earlier one, or something that nobody wrote.
+        own = " ".join(f"w{rng.randrange(400)}" for _ in range(12))
+        words = (rng.choice(texts)[0].split() if texts and turn % 4 else [f"x{turn}", "b", "c", "d", "e"])
+        begin = rng.randrange(len(words) - 4)
+        piece = words[begin:begin + rng.randrange(4, 9)]
+        texts.append((own, ">" * rng.randrange(1, 4) + " " + " ".join(piece), piece))
+    rows = [(i % 2, i, f"{quote}\n{own}", "user") for i, (own, quote, _) in enumerate(texts)]
+    want = {}
+    for i, (_, _, piece) in enumerate(texts):
+        windows = {" ".join(piece[n:n + 4]) for n in range(len(piece) - 3)}
+        hits = [(sum(f" {w} " in f" {texts[j][0]} " for w in windows), j) for j in range(i % 2, i, 2)]
+        best = max(hits, default=(0, None))
+        want[i] = best[1] if best[0] * 2 >= len(windows) else None
+    got = thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string, role string")).collect()
+    assert {r.turn: r.parent_turn for r in got} == want and len(set(want.values())) > 10
