@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+import re
 
 import pytest
 
 from consultlake.llm import mixing, toxicity
 from consultlake.llm.bpe_codec import encode_documents, join_tree
-from consultlake.llm.license_scan import scan_licenses
+from consultlake.llm.license_scan import EXACT_PHRASES, NOTICES, scan_licenses
 from consultlake.llm.pretokens import PieceEncoder, read_spec
 from consultlake.llm.quality_ledger import BASE, STANDARD, ablations, build_ledger, passes
 from consultlake.llm.quotation_threads import thread_messages
@@ -32,7 +33,44 @@ def test_license_places_and_labels(spark):
     changed = frame(spark, ["licensed under the apache software license version 2 0"])  # six of the seven pairs
     near = scan_licenses(changed).first()
     assert (near.n_base, near.base_labels, near.labels) == (0, "", "apache") and 0.8 < near.score < 0.9
-    assert scan_licenses(changed, min_share=0.9).first().labels == ""
+    assert scan_licenses(changed, words_per_change=9).first().labels == ""
+
+
+def changes_to(phrase, words):
+    """Fewest changed words that turn some stretch of ``words`` into ``phrase``."""
+    row = list(range(len(phrase) + 1))
+    best = row[-1]
+    for word in words:
+        new = [0]
+        for n, own in enumerate(phrase):
+            new.append(min(row[n] + (own != word), row[n + 1] + 1, new[-1] + 1))
+        row, best = new, min(best, new[-1])
+    return best
+
+
+def test_license_notices_match_an_alignment_of_every_text(spark):
+    rng = random.Random(3)
+    texts = ["cc by cc by cc by cc by", "Mozilla Public License, v. 2.0", "mozilla public license " * 3000, "\n".join(["cc by"] * 20_000), *ODD]
+    for _ in range(150):  # Notices with up to three changed words, some cut short, between other words
+        words = []
+        for phrase, _ in rng.sample(NOTICES, 2):
+            part = phrase.split()
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(part))
+                part[at:at + rng.randrange(2)] = rng.choice([[], ["new"], [rng.choice(part)]])
+                part = part or ["new"]
+            words += [*rng.choices(["the", "cc", "license", "version", "2"], k=rng.randrange(4)), *part]
+        texts.append(" ".join(words))
+    got = {r.doc_id: r for r in scan_licenses(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        base = {label: n for phrase, label in EXACT_PHRASES if (n := sum(
+            words[at:at + len(phrase.split())] == phrase.split() for at in range(len(words))))}
+        near = {label for phrase, label in NOTICES if changes_to(phrase.split(), words) <= len(phrase.split()) // 6}
+        assert got[i].n_words == len(words) and got[i].base_labels == ",".join(sorted(base)), text
+        assert got[i].labels == ",".join(sorted(near | set(base))), text
+    assert got[0].labels == "cc-by" and got[1].labels == "mpl"
+    assert scan_licenses(frame(spark, ["a"]).limit(0)).count() == 0
 
 
 def test_quality_measures_and_policies(spark):
