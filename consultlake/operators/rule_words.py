@@ -3,6 +3,9 @@
 A rule word counts wherever a listing's tags contain it, also inside another word. To find these listings
 without pairing every word with every listing, both are cut into grams of up to three characters. A word is
 looked up by the one of its grams that the fewest tags contain, and only what is found is compared in full.
+
+All joins are merge joins: Spark takes the size of exploded grams for that of the small, well compressed table of
+tags, and would gather them on one machine to broadcast them.
 """
 
 from __future__ import annotations
@@ -27,10 +30,10 @@ def containing(words: DataFrame, texts: DataFrame) -> DataFrame:
     length = F.char_length("word")
     own = F.when(length >= GRAM, _grams(F.col("word"), GRAM)).otherwise(F.array("word"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (words.select("word", F.explode(F.array_distinct(own)).alias("gram")).join(frequency, "gram")
+    rarest = (words.select("word", F.explode(F.array_distinct(own)).alias("gram")).join(frequency.hint("merge"), "gram")
               .groupBy("word").agg(F.min(F.struct("n", "gram"))["gram"].alias("gram")))
-    return (rarest.join(grams, "gram").join(texts, "text_id").where(F.col("text").contains(F.col("word")))
-            .select("word", "text_id"))
+    return (rarest.join(grams.hint("merge"), "gram").join(texts.hint("merge"), "text_id")
+            .where(F.col("text").contains(F.col("word"))).select("word", "text_id"))
 
 
 def rule_word_candidates(projects: DataFrame, default: str = DEFAULT_AGENCY) -> DataFrame:
@@ -46,7 +49,8 @@ def rule_word_candidates(projects: DataFrame, default: str = DEFAULT_AGENCY) ->
     texts = groups.select("text").distinct().select(F.sha2("text", 256).alias("text_id"), "text")
     words = (groups.where(F.col("agency") == default).select(F.explode(F.split("text", ",")).alias("word"))
              .select(F.trim("word").alias("word")).where(F.col("word") != "").distinct())
-    counted = (containing(words, texts).join(groups.select(F.sha2("text", 256).alias("text_id"), "agency", "n"), "text_id")
+    sizes = groups.select(F.sha2("text", 256).alias("text_id"), "agency", "n")
+    counted = (containing(words, texts).join(sizes.hint("merge"), "text_id")
                .groupBy("word", "agency").agg(F.sum("n").alias("n")))
     other = F.col("agency") != default
     top = F.min(F.when(other, F.struct(F.negative("n").alias("rank"), "agency")))

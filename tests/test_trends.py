@@ -59,3 +59,11 @@ def test_rule_words_match_every_pair(spark):
         want.append((word, len(have) - len(others), len(others), top[1], -top[0]))
     got = rule_word_candidates(spark.createDataFrame(rows, "tags string, agency string"))
     assert bag(got.collect()) == bag(want) and ("only", 1, 0, None, 0) in want
+
+
+def test_rule_words_are_not_gathered_on_one_machine(spark, scratch_dir):
+    rows = [("Coastal,Reserve", "Government of Western Australia"), ("coastal path", "METRONET")]
+    spark.createDataFrame(rows, "tags string, agency string").write.parquet(f"{scratch_dir}/tags")
+    found = rule_word_candidates(spark.read.parquet(f"{scratch_dir}/tags"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("coastal", 1, 1, "METRONET", 1), ("reserve", 1, 0, None, 0)]
