@@ -4,6 +4,7 @@ import json
 
 from consultlake.functions.json_check import json_problem
 from consultlake.jobs import records
+from consultlake.sources import landing
 from consultlake.sources.collection import Collection
 from tests.helpers import T0, write_folder
 
@@ -95,3 +96,11 @@ def test_copies_removed_without_moving_bodies(spark, scratch_dir):
     assert bodies.count() == 6
     plan = bodies._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_bodies_are_checked_in_small_batches(spark):
+    bodies = spark.createDataFrame([(200, "[{}]"), (200, "{}"), (200, None)], "http_status int, body string")
+    checked = landing.check_bodies(bodies, landing.FEED)
+    # An Arrow batch would hold thousands of bodies at once.
+    assert "ArrowEvalPython" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert [r.problem for r in checked.collect()] == [None, "shape", "empty"]
