@@ -2,11 +2,13 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from consultlake.operators import history as hist
 from consultlake.operators import reports
-from consultlake.plans import presets
+from consultlake.plans import presets, run_upserts
+from consultlake.plans.store import SnapshotStore
 from tests.helpers import bag
 
 D = datetime.datetime
@@ -77,6 +79,21 @@ def test_incremental_merge_equals_batch(spark):
     assert a[("engagementhq", 6, "b")] == (3, "B3e")
 
 
+@pytest.mark.parametrize("parts", [2, 16])
+def test_an_upsert_writes_only_its_run(spark, scratch_dir, monkeypatch, parts):
+    monkeypatch.setattr(run_upserts, "PARTS", parts)
+    std = standardized(spark).where(F.col("id").isNotNull())
+    store = SnapshotStore(spark, scratch_dir)
+    table = run_upserts.CurrentListings(store)
+    for run_id, started in [*RUNS, RUNS[-1]]:
+        rows = std.where(F.col("run_id") == run_id).withColumn("started_at", F.lit(started)).select(*hist.MERGE_COLUMNS)
+        table.upsert(rows, run_id)
+        assert store.current().count() == rows.select(*hist.LISTING).distinct().count()
+    assert len(table.parts()) == (1 if parts == 2 else len(RUNS) + 1)
+    batch = hist.best_rows(hist.sightings(std, completed(spark)))
+    assert bag(table.current().select(*batch.columns).collect()) == bag(batch.collect())
+
+
 def test_presence_and_lifetimes(spark):
     std = standardized(spark)
     got = {(r.source, r.portal_id, r.id): r.change for r in hist.presence(std, 3, 2).collect()}
