@@ -107,9 +107,35 @@ def _near_pivots(bucket: DataFrame, marks: DataFrame, same: float) -> DataFrame:
             .select("key", "id", "place", F.when(F.col("place") >= 0, F.get("ids", F.col("place"))).alias("pivot")))
 
 
+def _deal_crowded(bucket: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the rows of large buckets (key, id, place) to pairs of blocks, so that all unconnected rows meet once.
+
+    The rows near a bucket's commonest pivot are connected, so they meet only the others. A row is copied once for
+    each block of others, not for each block of the bucket, and a bucket without others needs no comparison.
+    """
+    hub = F.max(F.when(F.col("place") >= 0, F.struct("n", "place")))
+    sizes = (bucket.groupBy("key", "place").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.sum("n").alias("all"), hub.alias("hub"))
+             .select("key", "hub.place", F.coalesce("hub.n", F.lit(0)).alias("near"), "all").where("near < all")
+             .select("key", F.coalesce("place", F.lit(-2)).alias("hub"),
+                     F.ceil((F.col("all") - F.col("near")) / block_rows).cast("int").alias("others"),
+                     F.ceil(F.col("near") / block_rows).cast("int").alias("nears")))
+    mark, is_near = F.xxhash64(F.lit("block"), "id"), F.col("place") == F.col("hub")
+    return (bucket.join(sizes, "key")
+            .withColumn("block", F.when(is_near, F.col("others") + F.pmod(mark, F.greatest("nears", F.lit(1))))
+                        .otherwise(F.pmod(mark, "others")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_near, 0).otherwise(F.col("nears")))))
+            .select("key", "id", "place", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")))
+
+
 def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: float, bucket_rows: int) -> DataFrame:
-    """Edges (u, v) that connect the sets whose signatures agree nearly enough in a shared bucket."""
-    found, deepest, run = None, 1, 0
+    """Edges (u, v) that connect the sets whose signatures agree nearly enough in a shared bucket.
+
+    A set whose buckets were small at an early level has met all that drew the same there, so it needs fewer runs than
+    one that had to agree in more draws. ``reached`` holds the deepest level of each set that was in a large bucket.
+    """
+    found, reached, deepest, run = None, None, 1, 0
+    sure = lambda level, runs: missed_share(threshold, level, runs) <= 1 - recall
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in runs_of(frames, ["key", "block_a", "block_b"]):
@@ -129,12 +155,20 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             if len(other):
                 yield pd.DataFrame({"u": ids[other], "v": ids[roots[other]]})
 
-    while run == 0 or (missed_share(threshold, deepest, run) > 1 - recall and run < MAX_RUNS):
+    while run == 0 or (not sure(deepest, run) and run < MAX_RUNS):
+        again, runs = nodes, RUNS_AT_ONCE
+        if run and sure(1, run):
+            rest = reached.where(F.col("reached") >= min(level for level in range(2, deepest + 1) if not sure(level, run)))
+            left = rest.count()
+            again = nodes.join(F.broadcast(rest) if left <= MAX_BROADCAST_IDS else rest, "id", "left_semi")
+            # All runs that are still needed at once, if they have no more rows than the first ones.
+            needed = next((r for r in range(run, MAX_RUNS) if sure(deepest, r)), MAX_RUNS) - run
+            runs = min(needed, RUNS_AT_ONCE * nodes.count() // max(left, 1))
         keys = [F.struct(F.array(*[F.xxhash64(F.lit(r), *[F.get("draws", F.lit(d)) for d in _paths(r)[:level]])
                                    for level in range(1, LEVELS + 1)]).alias("keys"))
-                for r in range(run, run + RUNS_AT_ONCE)]
-        active = nodes.select("id", F.explode(F.array(*keys)).alias("path")).select("id", "path.keys")
-        leaves = []
+                for r in range(run, run + runs)]
+        active = again.select("id", F.explode(F.array(*keys)).alias("path")).select("id", "path.keys")
+        leaves, deeper = [], [] if reached is None else [reached]
         for level in range(LEVELS):
             active = active.withColumn("key", F.col("keys")[level])
             shared = active.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -144,25 +178,27 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             leaves.append(stored.where(F.col("n") <= bucket_rows).select("key", "id"))
             large = stored.where(F.col("n") > bucket_rows)
             active = large.select("id", "keys")
+            deeper.append(large.select("id", F.lit(min(level + 2, LEVELS)).alias("reached")))
             if last or not large.limit(1).count():
                 break
-        rows = reduce(DataFrame.union, leaves).withColumn("place", F.lit(-1))
+        order = ["key", "block_a", "block_b"]
+        rows = deal_block_pairs(reduce(DataFrame.union, leaves).withColumn("place", F.lit(-1)), "key", "id", bucket_rows)
         if len(leaves) == LEVELS:  # buckets that no level could make small
             crowded = work.write(f"run-{run}-pivots", _near_pivots(large.select("key", "id"), nodes.select("id", "marks"),
                                                                    (threshold - MARGIN) * DRAWS))
-            rows = rows.union(crowded.select("key", "id", "place"))
+            rows = rows.select(*order, "id", "place").union(_deal_crowded(crowded, bucket_rows).select(*order, "id", "place"))
             starred = crowded.where("id != pivot").select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct()
             found = starred if found is None else found.union(starred)
-        dealt = deal_block_pairs(rows, "key", "id", bucket_rows).join(nodes.select("id", "marks"), "id")
-        order = ["key", "block_a", "block_b"]
+        dealt = rows.join(nodes.select("id", "marks"), "id")
         edges = (dealt.select(*order, "id", "place", "marks").repartition(*order).sortWithinPartitions(*order)
                  .mapInPandas(compare, "u bigint, v bigint").distinct())
         edges = work.write(f"run-{run}-edges", edges)
         found = edges if found is None else found.union(edges)
+        reached = work.write(f"run-{run}-reached", reduce(DataFrame.union, deeper).groupBy("id").agg(F.max("reached").alias("reached")))
         deepest = max(deepest, len(leaves))  # the pairs hardest to find are those that only meet there
         for level in range(len(leaves)):
             work.drop(f"run-{run}-level-{level}")
-        run += RUNS_AT_ONCE
+        run += runs
     return found
 
 

@@ -86,6 +86,36 @@ def test_pairs_in_crowded_buckets_are_found_too(spark, monkeypatch):
     assert 1 - found.mean() < 2e-4  # 1e-4 and room for chance
 
 
+def test_texts_that_met_all_others_leave_later_runs(spark, monkeypatch):
+    # The first 40 texts share most words, so their buckets stay large; the others come in pairs.
+    shared = " ".join(f"s{i}" for i in range(100))
+    texts = [f"{shared} " + " ".join(f"t{i}x{k}" for k in range(5)) for i in range(40)]
+    texts += [" ".join(f"p{i // 2}x{k}" for k in range(60)) + f" end{i}" for i in range(60)]
+    later, write = set(), WorkTables.write
+
+    def record(self, name, df):
+        stored = write(self, name, df)
+        if name == "run-8-level-0":
+            later.update(r.id for r in stored.select("id").collect())
+        return stored
+
+    monkeypatch.setattr(WorkTables, "write", record)
+    rows = join_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bucket_rows=16).collect()
+    assert {r.doc_id: r.n_links for r in rows} == {i: 39 if i < 40 else 1 for i in range(100)}
+    assert later and max(later) < 40
+
+
+def test_rows_of_a_crowded_bucket_are_not_copied_for_each_of_its_blocks(spark):
+    rows = [(1, i, 0) for i in range(300)] + [(1, i, -1) for i in range(300, 303)] + [(2, i, 1) for i in range(100)]
+    dealt = ngram_join._deal_crowded(spark.createDataFrame(rows, "key long, id long, place int"), 16).collect()
+    groups = {}
+    for r in dealt:
+        groups.setdefault((r.key, r.block_a, r.block_b), set()).add(r.id)
+    met = {(a, b) for ids in groups.values() for a in ids if a >= 300 for b in ids if a != b}
+    assert met == {(a, b) for a in range(300, 303) for b in range(303) if a != b}
+    assert len(dealt) < 400 and {r.key for r in dealt} == {1}  # all of the second bucket are connected
+
+
 def test_one_text_of_a_group_stays_whatever_its_id(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(50))
     rows = [(None, text("a")), (None, text("b")), (3, text("c")), (3, text("c")), (3, text("d")), (9, text("e")),
