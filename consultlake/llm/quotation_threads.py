@@ -4,13 +4,17 @@ Messages quote others by lines that begin with ``>``, one more for each level. S
 a passage. Its short word sequences are hashed and looked up among those that earlier messages of the
 conversation wrote themselves, so a quote is also found when it was wrapped anew or holds only part of a line.
 Passages that are found are left out of the text; other lines that begin with ``>``, such as code, stay.
+
+A conversation of usual length is searched by one task, in the order of its turns. The sequences of longer ones are
+dealt to all tasks.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import pandas as pd
@@ -63,6 +67,35 @@ def _sequences(text: Column) -> Column:
     return F.array_distinct(F.transform(F.when(F.size(full) > 0, full).otherwise(F.array(text)), lambda s: F.xxhash64(s)))
 
 
+def _hashes(text: str) -> set[int]:
+    """Distinct hashes of all sequences of ``SEQUENCE`` words, or of all words as one if there are fewer."""
+    words = text.split(" ")
+    return set(map(hash, zip(*(words[n:] for n in range(SEQUENCE))))) or {hash(tuple(words))}
+
+
+def quotes_in(turns: Sequence, texts: Sequence[str], min_share: float) -> Iterator[tuple]:
+    """(message, level, first line, last line, size, writer) of the quotes in one conversation, sorted by turn."""
+    writers: dict[int, object] = {}
+    known: dict[str, set[int]] = {}  # most quotes repeat a whole passage
+    for turn, messages in groupby(range(len(turns)), key=lambda i: turns[i]):
+        own = []
+        for i in messages:
+            for level, first, last, words in passages(texts[i]):
+                if words not in known:
+                    known[words] = _hashes(words)
+                hashes = known[words]
+                if level == 0:
+                    own.append(hashes)
+                    continue
+                found = Counter(map(writers.get, hashes))
+                found.pop(None, None)
+                if found and sum(found.values()) >= min_share * len(hashes):
+                    size, writer = max((size, writer) for writer, size in found.items())
+                    yield i, level, first, last, size, writer
+        for hashes in own:
+            writers.update(dict.fromkeys(hashes, turn))
+
+
 @F.pandas_udf(StringType())
 def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
     def own(text, cuts):
@@ -73,13 +106,8 @@ def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
     return pd.Series([own(t, c) for t, c in zip(text, cuts)], dtype=object)
 
 
-def link_quotes(work: WorkTables, messages: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Passages of ``messages`` (row, conv, turn, text) that quote earlier ones, with the turn of their ``writer``.
-
-    At least ``min_share`` of a passage's word sequences must stand in earlier messages of the conversation. Of equal
-    sequences the latest counts; the writer is the one of most sequences, of equals the latest.
-    """
-    placed = messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull())
+def _link_dealt(work: WorkTables, placed: DataFrame, min_share: float) -> DataFrame:
+    """Quotes in conversations of any length: equal word sequences of a conversation meet in one task."""
     found = (placed.select("row", "text").mapInPandas(_parse, "row long, level int, first int, last int, words string")
              .select("row", "level", "first", "last", _sequences(F.col("words")).alias("hashes")))
     found = work.write("passages", found.join(placed.select("row", "conv", "turn"), "row"))
@@ -98,6 +126,38 @@ def link_quotes(work: WorkTables, messages: DataFrame, min_share: float = 0.5) -
             .where(F.col("found") >= min_share * F.col("n")).select(*passage, "best.size", "best.writer"))
 
 
+def link_quotes(work: WorkTables, messages: DataFrame, min_share: float = 0.5, task_chars: int = 1_000_000) -> DataFrame:
+    """Passages of ``messages`` (row, conv, turn, text) that quote earlier ones, with the turn of their ``writer``.
+
+    At least ``min_share`` of a passage's word sequences must stand in earlier messages of the conversation. Of equal
+    sequences the latest counts; the writer is the one of most sequences, of equals the latest. Conversations of
+    up to ``task_chars`` characters are searched by one task each.
+    """
+    placed = messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull())
+    long = work.write("long", placed.groupBy("conv").agg(F.sum(F.length("text")).alias("chars"))
+                      .where(F.col("chars") > task_chars).select("conv"))
+    kinds = {f.name: f.dataType.simpleString() for f in placed.schema}
+    schema = (f"row long, conv {kinds['conv']}, turn {kinds['turn']}, level int, first int, last int, size long, "
+              f"writer {kinds['turn']}")
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, found = ["row", "conv", "turn", "level", "first", "last", "size", "writer"], []
+        rows = (row for frame in frames for row in zip(*(frame[c].tolist() for c in ("conv", "row", "turn", "text"))))
+        for conv, same in groupby(rows, key=lambda row: row[0]):
+            _, row, turn, text = zip(*same)
+            found += [(row[i], conv, turn[i], *quote) for i, *quote in quotes_in(turn, text, min_share)]
+            if len(found) > 10_000:
+                yield pd.DataFrame(found, columns=columns)
+                found = []
+        yield pd.DataFrame(found, columns=columns)
+
+    short = (placed.join(long, "conv", "left_anti").select("row", "conv", "turn", "text")
+             .repartition("conv").sortWithinPartitions("conv", "turn").mapInPandas(search, schema))
+    if not long.limit(1).count():
+        return short
+    return short.unionByName(_link_dealt(work, placed.join(long, "conv", "left_semi"), min_share))
+
+
 def thread_messages(messages: DataFrame, template: str = "<|{role}|>\n{text}\n", conv_col: str = "conv_id",
                     turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per message with its place in the conversation and its own text.
@@ -135,11 +195,10 @@ def thread_messages(messages: DataFrame, template: str = "<|{role}|>\n{text}\n",
     up = up.drop("open")
     cuts = linked.groupBy("row").agg(F.collect_list(F.array("first", "last")).alias("cuts"))
     before, between, after = template.split("{role}")[0], *template.split("{role}")[1].split("{text}")
-    done = (rows.join(up, ["conv", "turn"], "left").join(cuts, "row", "left")
-            .withColumn("own", _without("text", "cuts")).select(
-                "conv", "turn", "role", F.col("parent").alias("parent_turn"),
-                F.coalesce("levels", F.lit(0)).alias("quote_levels"), "thread",
-                F.concat(F.lit(before), "role", F.lit(between), "own", F.lit(after)).alias("formatted")))
-    placed = number_rows(work, done, "conv", [F.col("thread").asc_nulls_last(), F.col("turn").asc_nulls_last()], "place")
-    return placed.select(F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), "role", "parent_turn", "quote_levels",
-                         "thread", "place", "formatted")
+    # Texts aren't sorted: messages get their places first.
+    linked_rows = rows.select("row", "conv", "turn").join(up, ["conv", "turn"], "left").join(cuts, "row", "left")
+    placed = number_rows(work, linked_rows, "conv", [F.col("thread").asc_nulls_last(), F.col("turn").asc_nulls_last()], "place")
+    return (rows.select("row", "role", "text").join(placed, "row").withColumn("own", _without("text", "cuts")).select(
+        F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), "role", F.col("parent").alias("parent_turn"),
+        F.coalesce("levels", F.lit(0)).alias("quote_levels"), "thread", "place",
+        F.concat(F.lit(before), "role", F.lit(between), "own", F.lit(after)).alias("formatted")))

@@ -9,10 +9,11 @@ import pytest
 
 from consultlake.llm import mixing, toxicity
 from consultlake.llm.bpe_codec import encode_documents, join_tree
+from consultlake.llm.frames import WorkTables
 from consultlake.llm.license_scan import EXACT_PHRASES, NOTICES, scan_licenses
 from consultlake.llm.pretokens import PieceEncoder, read_spec
 from consultlake.llm.quality_ledger import BASE, STANDARD, ablations, build_ledger, passes
-from consultlake.llm.quotation_threads import thread_messages
+from consultlake.llm.quotation_threads import link_quotes, thread_messages
 from consultlake.llm.token_counts import count_tokens
 from consultlake.llm.url_filter import RuleTrie, filter_urls
 
@@ -246,3 +247,15 @@ def test_quoted_words_match_every_earlier_message(spark):
         want[i] = best[1] if best[0] * 2 >= len(windows) else None
     got = thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string, role string")).collect()
     assert {r.turn: r.parent_turn for r in got} == want and len(set(want.values())) > 10
+    # Long conversations are dealt to all tasks, others searched by one each, with the same result.
+    placed = spark.createDataFrame([(i, *r[:3]) for i, r in enumerate(rows)], "row long, conv long, turn long, text string")
+    found = [sorted(map(tuple, link_quotes(WorkTables(spark, "quotes"), placed, task_chars=n).collect())) for n in (0, 2600, 10 ** 6)]
+    assert found[0] == found[1] == found[2] and len(found[0]) > 10
+
+
+def test_usual_conversations_are_searched_without_a_row_for_each_sequence(spark):
+    # Made-up messages.
+    rows = [(i, i % 5, i, f"> a b c d {i - 5}\na b c d {i}") for i in range(50)]
+    placed = spark.createDataFrame(rows, "row long, conv long, turn long, text string")
+    found = link_quotes(WorkTables(spark, "quotes"), placed)
+    assert found.count() == 45 and "Generate" not in found._jdf.queryExecution().toString()
