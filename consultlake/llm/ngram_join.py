@@ -132,7 +132,8 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
     """Edges (u, v) that connect the sets whose signatures agree nearly enough in a shared bucket.
 
     A set whose buckets were small at an early level has met all that drew the same there, so it needs fewer runs than
-    one that had to agree in more draws. ``reached`` holds the deepest level of each set that was in a large bucket.
+    one that had to agree in more draws. Later runs therefore begin at the first level that still needs them.
+    ``reached`` holds the deepest level of each set that was in a large bucket.
     """
     found, reached, deepest, run = None, None, 1, 0
     sure = lambda level, runs: missed_share(threshold, level, runs) <= 1 - recall
@@ -156,9 +157,10 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
                 yield pd.DataFrame({"u": ids[other], "v": ids[roots[other]]})
 
     while run == 0 or (not sure(deepest, run) and run < MAX_RUNS):
-        again, runs = nodes, RUNS_AT_ONCE
+        again, runs, begin = nodes, RUNS_AT_ONCE, 0
         if run and sure(1, run):
-            rest = reached.where(F.col("reached") >= min(level for level in range(2, deepest + 1) if not sure(level, run)))
+            unsure = min(level for level in range(2, deepest + 1) if not sure(level, run))
+            rest, begin = reached.where(F.col("reached") >= unsure), unsure - 1
             left = rest.count()
             again = nodes.join(F.broadcast(rest) if left <= MAX_BROADCAST_IDS else rest, "id", "left_semi")
             # All runs that are still needed at once, if they have no more rows than the first ones.
@@ -169,10 +171,10 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
                 for r in range(run, run + runs)]
         active = again.select("id", F.explode(F.array(*keys)).alias("path")).select("id", "path.keys")
         leaves, deeper = [], [] if reached is None else [reached]
-        for level in range(LEVELS):
+        for level in range(begin, LEVELS):
             active = active.withColumn("key", F.col("keys")[level])
             shared = active.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            name = f"run-{run}-level-{level}"
+            name = f"run-{run}-level-{len(leaves)}"
             stored = work.write(name, active.join(shared, "key"))
             last = level == LEVELS - 1
             leaves.append(stored.where(F.col("n") <= bucket_rows).select("key", "id"))
@@ -183,7 +185,7 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
                 break
         order = ["key", "block_a", "block_b"]
         rows = deal_block_pairs(reduce(DataFrame.union, leaves).withColumn("place", F.lit(-1)), "key", "id", bucket_rows)
-        if len(leaves) == LEVELS:  # buckets that no level could make small
+        if begin + len(leaves) == LEVELS:  # buckets that no level could make small
             crowded = work.write(f"run-{run}-pivots", _near_pivots(large.select("key", "id"), nodes.select("id", "marks"),
                                                                    (threshold - MARGIN) * DRAWS))
             rows = rows.select(*order, "id", "place").union(_deal_crowded(crowded, bucket_rows).select(*order, "id", "place"))
@@ -195,7 +197,7 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
         edges = work.write(f"run-{run}-edges", edges)
         found = edges if found is None else found.union(edges)
         reached = work.write(f"run-{run}-reached", reduce(DataFrame.union, deeper).groupBy("id").agg(F.max("reached").alias("reached")))
-        deepest = max(deepest, len(leaves))  # the pairs hardest to find are those that only meet there
+        deepest = max(deepest, begin + len(leaves))  # the pairs hardest to find are those that only meet there
         for level in range(len(leaves)):
             work.drop(f"run-{run}-level-{level}")
         run += runs

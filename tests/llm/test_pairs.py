@@ -105,6 +105,23 @@ def test_texts_that_met_all_others_leave_later_runs(spark, monkeypatch):
     assert later and max(later) < 40
 
 
+def test_later_runs_skip_the_level_that_is_done(spark, monkeypatch):
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = [f"{shared} " + " ".join(f"t{i // 2}x{k}" for k in range(40)) for i in range(80)]
+    texts = [f"{text} end{i}" for i, text in enumerate(texts)]
+    done, write = [], WorkTables.write
+
+    def record(self, name, df):
+        stored = write(self, name, df)
+        if name == "run-8-level-0":
+            done.append(stored.where("key = keys[0]").count())
+        return stored
+
+    monkeypatch.setattr(WorkTables, "write", record)
+    rows = join_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bucket_rows=16).collect()
+    assert {r.n_links for r in rows} == {1} and done == [0]
+
+
 def test_rows_of_a_crowded_bucket_are_not_copied_for_each_of_its_blocks(spark):
     rows = [(1, i, 0) for i in range(300)] + [(1, i, -1) for i in range(300, 303)] + [(2, i, 1) for i in range(100)]
     dealt = ngram_join._deal_crowded(spark.createDataFrame(rows, "key long, id long, place int"), 16).collect()
