@@ -58,14 +58,15 @@ def join_tree(ids_of: Callable[[str], list[int]], texts: list[str], ids: list[li
 def _encoder(spec: str) -> PieceEncoder:
     """The encoder of this Python worker, which keeps what it has learnt from one task to the next.
 
-    Remembers of each piece its number of ids, the ids and the tokens, both joined by spaces.
+    Remembers of each piece the ids and the tokens, both joined by spaces, as one string with a tab between them. That
+    takes a third less memory than a tuple of them. Pieces without ids are empty.
     """
     key = hash(spec)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = encoder = PieceEncoder(spec, tuple, max_pieces=200_000)
-        token = encoder.tokenizer.id_to_token
-        encoder.value = lambda ids: (len(ids), " ".join(map(str, ids)), " ".join(map(token, ids)))
+        _encoders[key] = encoder = PieceEncoder(spec, tuple, max_pieces=300_000)
+        token = {i: t for t, i in encoder.tokenizer.get_vocab().items()}.__getitem__
+        encoder.value = lambda ids: " ".join(map(str, ids)) + "\t" + " ".join(map(token, ids)) if ids else ""
     return _encoders[key]
 
 
@@ -103,16 +104,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_
         for texts in batches:
             out = []
             for text in texts:
-                found = [v for v in encoder.values(encoder.pieces(text)) if v[0]]
-                ids = " ".join([v[1] for v in found])
+                found = [v.partition("\t") for v in encoder.values(encoder.pieces(text)) if v]
+                ids = " ".join([v[0] for v in found])
                 decoded = " ".join([v[2] for v in found]) if plain else decode(encoder, [int(i) for i in ids.split()])
-                out.append(result(sum([v[0] for v in found]), ids, decoded))
+                out.append(result(ids.count(" ") + 1 if ids else 0, ids, decoded))
             yield pd.DataFrame(out, columns=columns)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(spec.value)
         for frame in frames:
-            ids = [" ".join([v[1] for v in encoder.values(encoder.pieces(t)) if v[0]]).split() for t in frame["text"]]
+            ids = [" ".join([v.partition("\t")[0] for v in encoder.values(encoder.pieces(t)) if v]).split() for t in frame["text"]]
             yield frame.assign(ids=[np.array(i, dtype=np.int32).tobytes() for i in ids])
 
     def joined(frame: pd.DataFrame) -> pd.DataFrame:

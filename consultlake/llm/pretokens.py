@@ -24,7 +24,8 @@ def read_spec(path: str) -> str:
 class PieceEncoder:
     """Encodes texts by the pieces between white space, each distinct piece once.
 
-    ``value`` turns the ids of a piece into what is remembered for it, for ``max_pieces`` pieces at most.
+    ``value`` turns the ids of a piece into what is remembered for it, for ``max_pieces`` pieces at most. When half
+    of them are full, pieces not used since the last time are forgotten, so frequent ones are encoded only once.
     Works for tokenizers that drop white space, and refuses others: their tokens depend on what surrounds
     a word.
     """
@@ -33,6 +34,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.value, self.max_pieces = value, max_pieces
         self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
         kept = [s for s in WHITE_SPACE if self.ids(f"ab{s}cd") != self.ids("ab") + self.ids("cd")]
         if " " in kept or self.ids("a,  's 1") != [i for p in ("a,", "'s", "1") for i in self.ids(p)]:
             raise ValueError("the tokenizer keeps white space, so pieces can't be encoded on their own")
@@ -62,11 +64,12 @@ class PieceEncoder:
 
     def values(self, pieces: list[str]) -> list:
         """The value of each piece, in order."""
-        known = self.known
-        new = {p for p in pieces if p not in known}
+        new = {p for p in pieces if p not in self.known}
         if new:
-            if len(known) + len(new) > self.max_pieces:
-                known.clear()
+            if len(self.known) + len(new) > self.max_pieces // 2:
+                self.older, self.known = self.known, {}
                 new = set(pieces)
-            self.learn(list(new))
+            self.known.update((p, self.older[p]) for p in new if p in self.older)
+            self.learn([p for p in new if p not in self.older])
+        known = self.known
         return [known[p] for p in pieces]

@@ -162,6 +162,17 @@ def test_repeated_rows_and_null_ids_stay_apart(spark, tokenizer_file):
     assert order((r.doc_id, r.n_base) for r in scan_licenses(docs).collect()) == order((i, t.count("MIT license")) for i, t in rows)
 
 
+def test_frequent_pieces_are_encoded_once(tokenizer_file):
+    encoder, learnt = PieceEncoder(read_spec(tokenizer_file), tuple, max_pieces=40), []
+    learn = encoder.learn
+    encoder.learn = lambda pieces: (learnt.extend(pieces), learn(pieces))
+    for i in range(200):
+        pieces = ["license", f"word{i}", "the", "license"]
+        assert encoder.values(pieces) == [tuple(encoder.ids(p)) for p in pieces]
+        assert len(encoder.known) + len(encoder.older) <= 40
+    assert learnt.count("license") == learnt.count("the") == 1
+
+
 def test_joined_parts_equal_the_whole(tokenizer_file):
     encoder, rng = PieceEncoder(read_spec(tokenizer_file), tuple), random.Random(1)
     for alphabet in ("abcdefgh", "aab'st  ", "\u00e9\u00c8 \u65e5\u672cab", "''st!!--", "0123 9a", "\U0001f600\u200d"):
