@@ -2,8 +2,8 @@
 
 Each text is a set of n-grams. In a run, every set draws one of its n-grams at random, the same one as
 another set with a probability equal to their similarity, and the sets are split by what they drew.
-Buckets that are still large are split again by another draw; small ones are compared in full by
-signatures of all draws. Runs repeat until a pair at the threshold is found with the target recall.
+Small buckets are compared in full by signatures of all draws, and so are large ones of which nearly all sets
+are near copies of one; other large buckets are split again by another draw. Runs repeat until a pair at the threshold is found with the target recall.
 What the runs connect is then verified: within such a group, all sets are compared exactly.
 
 Texts with equal sets are one class and travel once. No step returns the pairs of a group, only one row per
@@ -27,6 +27,7 @@ from consultlake.llm.frames import WorkTables, connected_components, deal_block_
 DRAWS = 64
 LEVELS = 4
 PIVOTS = 4  # sets of a large bucket that all others are compared with first
+FEW_BLOCKS = 2  # a large bucket is compared as a whole if the sets apart from its largest group fill no more blocks
 RUNS_AT_ONCE = 8
 MAX_RUNS = 64
 MARGIN = 0.22  # a signature's estimate is too low by more than this for one pair at 0.8 in 20,000 or fewer
@@ -86,7 +87,7 @@ def missed_share(threshold: float, levels: int, runs: int) -> float:
 def _near_pivots(bucket: DataFrame, marks: DataFrame, same: float) -> DataFrame:
     """Rows (key, id) of large buckets with the ``pivot`` that they agree with in ``same`` draws or more, else null.
 
-    ``place`` is the pivot's number within the bucket, or -1.
+    ``place`` is the pivot's number within the bucket, or -1. Of pivots that agree with each other, the first one counts.
     Sets near one pivot are connected through it, so a group of many near copies gives a row per copy and not one
     for each of the others.
     """
@@ -100,23 +101,29 @@ def _near_pivots(bucket: DataFrame, marks: DataFrame, same: float) -> DataFrame:
             a = np.frombuffer(b"".join(own), np.uint8).reshape(-1, 1, DRAWS)
             b = np.frombuffer(b"".join(others), np.uint8).reshape(-1, PIVOTS, DRAWS)
             near = (a == b).sum(axis=2) >= same
-            yield pd.Series(np.where(near.any(axis=1), near.argmax(axis=1), -1))
+            first = np.stack([((b == b[:, i:i + 1]).sum(axis=2) >= same).argmax(axis=1) for i in range(PIVOTS)], axis=1)
+            yield pd.Series(np.where(near.any(axis=1), first[np.arange(len(a)), near.argmax(axis=1)], -1))
 
     place = nearest("marks", "pivots")
     return (rows.join(pivots, "key").withColumn("place", place)
             .select("key", "id", "place", F.when(F.col("place") >= 0, F.get("ids", F.col("place"))).alias("pivot")))
 
 
+def _group_sizes(bucket: DataFrame) -> DataFrame:
+    """For each ``key`` of (key, id, place): all its rows, the ``place`` of its commonest pivot and the rows ``near`` that one."""
+    hub = F.max(F.when(F.col("place") >= 0, F.struct("n", "place")))
+    return (bucket.groupBy("key", "place").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("key").agg(F.sum("n").alias("all"), hub.alias("hub"))
+            .select("key", "hub.place", F.coalesce("hub.n", F.lit(0)).alias("near"), "all"))
+
+
 def _deal_crowded(bucket: DataFrame, block_rows: int) -> DataFrame:
     """Deal the rows of large buckets (key, id, place) to pairs of blocks, so that all unconnected rows meet once.
 
     The rows near a bucket's commonest pivot are connected, so they meet only the others. A row is copied once for
     each block of others, not for each block of the bucket, and a bucket without others needs no comparison.
     """
-    hub = F.max(F.when(F.col("place") >= 0, F.struct("n", "place")))
-    sizes = (bucket.groupBy("key", "place").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("key").agg(F.sum("n").alias("all"), hub.alias("hub"))
-             .select("key", "hub.place", F.coalesce("hub.n", F.lit(0)).alias("near"), "all").where("near < all")
+    sizes = (_group_sizes(bucket).where("near < all")
              .select("key", F.coalesce("place", F.lit(-2)).alias("hub"),
                      F.ceil((F.col("all") - F.col("near")) / block_rows).cast("int").alias("others"),
                      F.ceil(F.col("near") / block_rows).cast("int").alias("nears")))
@@ -133,10 +140,12 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
 
     A set whose buckets were small at an early level has met all that drew the same there, so it needs fewer runs than
     one that had to agree in more draws. Later runs therefore begin at the first level that still needs them.
-    ``reached`` holds the deepest level of each set that was in a large bucket.
+    ``reached`` holds the deepest level of each set whose bucket had to be split, and in how many runs the first one was.
+    A set has met all others once enough runs have compared it at the first level, whatever the rest did.
     """
-    found, reached, deepest, run = None, None, 1, 0
+    found, reached, deepest, run, whole = None, None, 1, 0, 0
     sure = lambda level, runs: missed_share(threshold, level, runs) <= 1 - recall
+    alike = (threshold - MARGIN) * DRAWS
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in runs_of(frames, ["key", "block_a", "block_b"]):
@@ -147,7 +156,7 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
             for d in range(DRAWS):
                 same += marks[:, d, None] == marks[None, :, d]
             ids = rows["id"].to_numpy()
-            linked, group, first = same >= (threshold - MARGIN) * DRAWS, rows["place"].to_numpy(), np.arange(len(rows))
+            linked, group, first = same >= alike, rows["place"].to_numpy(), np.arange(len(rows))
             if group.max() >= 0:  # rows near one pivot are connected already and count as one
                 linked |= (group[:, None] == group[None, :]) & (group >= 0)
                 first = np.unique(np.where(group >= 0, group, -2 - first), return_index=True)[1]
@@ -160,8 +169,11 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
         again, runs, begin = nodes, RUNS_AT_ONCE, 0
         if run and sure(1, run):
             unsure = min(level for level in range(2, deepest + 1) if not sure(level, run))
-            rest, begin = reached.where(F.col("reached") >= unsure), unsure - 1
+            spare = max(n for n in range(whole) if sure(1, whole - n))
+            rest, begin = reached.where((F.col("reached") >= unsure) & (F.col("splits") > spare)).select("id"), unsure - 1
             left = rest.count()
+            if not left:
+                break
             again = nodes.join(F.broadcast(rest) if left <= MAX_BROADCAST_IDS else rest, "id", "left_semi")
             # All runs that are still needed at once, if they have no more rows than the first ones.
             needed = next((r for r in range(run, MAX_RUNS) if sure(deepest, r)), MAX_RUNS) - run
@@ -170,33 +182,43 @@ def _candidates(work: WorkTables, nodes: DataFrame, threshold: float, recall: fl
                                    for level in range(1, LEVELS + 1)]).alias("keys"))
                 for r in range(run, run + runs)]
         active = again.select("id", F.explode(F.array(*keys)).alias("path")).select("id", "path.keys")
-        leaves, deeper = [], [] if reached is None else [reached]
+        leaves, crowded, deeper = [], [], [] if reached is None else [reached]
         for level in range(begin, LEVELS):
             active = active.withColumn("key", F.col("keys")[level])
             shared = active.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
             name = f"run-{run}-level-{len(leaves)}"
             stored = work.write(name, active.join(shared, "key"))
-            last = level == LEVELS - 1
             leaves.append(stored.where(F.col("n") <= bucket_rows).select("key", "id"))
             large = stored.where(F.col("n") > bucket_rows)
-            active = large.select("id", "keys")
-            deeper.append(large.select("id", F.lit(min(level + 2, LEVELS)).alias("reached")))
-            if last or not large.limit(1).count():
+            if not large.limit(1).count():
+                break
+            near = work.write(f"run-{run}-pivots-{len(crowded)}", _near_pivots(large.select("key", "id"), nodes.select("id", "marks"), alike))
+            crowded.append(near)
+            if level == LEVELS - 1:  # buckets that no level could make small
+                break
+            many = F.col("all") - F.col("near") > FEW_BLOCKS * bucket_rows
+            split = work.write(f"run-{run}-split-{len(crowded)}", _group_sizes(near).where(many).select("key"))
+            if split.isEmpty():
                 break
+            crowded[-1] = near.join(split, "key", "left_anti")
+            active = large.join(split, "key", "left_semi").select("id", "keys")
+            deeper.append(active.select("id", F.lit(level + 2).alias("reached"), F.lit(int(level == 0)).cast("long").alias("splits")))
         order = ["key", "block_a", "block_b"]
         rows = deal_block_pairs(reduce(DataFrame.union, leaves).withColumn("place", F.lit(-1)), "key", "id", bucket_rows)
-        if begin + len(leaves) == LEVELS:  # buckets that no level could make small
-            crowded = work.write(f"run-{run}-pivots", _near_pivots(large.select("key", "id"), nodes.select("id", "marks"),
-                                                                   (threshold - MARGIN) * DRAWS))
-            rows = rows.select(*order, "id", "place").union(_deal_crowded(crowded, bucket_rows).select(*order, "id", "place"))
-            starred = crowded.where("id != pivot").select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct()
+        if crowded:
+            together = reduce(DataFrame.union, crowded)
+            rows = rows.select(*order, "id", "place").union(_deal_crowded(together, bucket_rows).select(*order, "id", "place"))
+            starred = together.where("id != pivot").select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct()
             found = starred if found is None else found.union(starred)
         dealt = rows.join(nodes.select("id", "marks"), "id")
         edges = (dealt.select(*order, "id", "place", "marks").repartition(*order).sortWithinPartitions(*order)
                  .mapInPandas(compare, "u bigint, v bigint").distinct())
         edges = work.write(f"run-{run}-edges", edges)
         found = edges if found is None else found.union(edges)
-        reached = work.write(f"run-{run}-reached", reduce(DataFrame.union, deeper).groupBy("id").agg(F.max("reached").alias("reached")))
+        whole += 0 if begin else runs
+        if deeper:
+            reached = work.write(f"run-{run}-reached", reduce(DataFrame.union, deeper).groupBy("id").agg(
+                F.max("reached").alias("reached"), F.sum("splits").alias("splits")))
         deepest = max(deepest, begin + len(leaves))  # the pairs hardest to find are those that only meet there
         for level in range(len(leaves)):
             work.drop(f"run-{run}-level-{level}")

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from consultlake.llm import ngram_join
@@ -69,40 +70,45 @@ def test_texts_match_brute_force(spark):
     assert join_similar_texts(frame.limit(0)).count() == 0
 
 
-def test_pairs_in_crowded_buckets_are_found_too(spark, monkeypatch):
-    # 400 texts share all but the last words of a long passage, so buckets stay large down to the last level.
-    shared = " ".join(f"s{i}" for i in range(300))
-    texts = [f"{shared} " + " ".join(f"t{i}x{k}" for k in range(20)) for i in range(400)]
-    runs = []
-    paths = ngram_join._paths
+@pytest.mark.parametrize("shared, own, copies, bucket_rows, links, levels", [
+    (300, 20, 1, 16, 399, 1),  # near copies of one text: large buckets are compared as a whole
+    (100, 45, 2, 8, 1, 4),  # pairs with a long passage in common: buckets stay large down to the last level
+])
+def test_pairs_in_crowded_buckets_are_found_too(spark, monkeypatch, shared, own, copies, bucket_rows, links, levels):
+    shared = " ".join(f"s{i}" for i in range(shared))
+    texts = [f"{shared} " + " ".join(f"t{i // copies}x{k}" for k in range(own)) + f" end{i}" * (copies > 1) for i in range(400)]
+    runs, depths = [], set()
+    paths, write = ngram_join._paths, WorkTables.write
     monkeypatch.setattr(ngram_join, "_paths", lambda run: runs.append(run) or paths(run))
+    monkeypatch.setattr(WorkTables, "write", lambda self, name, df: depths.add(name) or write(self, name, df))
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.n_links for r in join_similar_texts(frame, bucket_rows=16).collect()} == {399}
+    assert {r.n_links for r in join_similar_texts(frame, bucket_rows=bucket_rows).collect()} == {links}
+    assert sum(name.startswith("run-0-level-") for name in depths) == levels
     agree = np.random.default_rng(4).random((200_000, ngram_join.DRAWS)) < 0.8
     found = np.zeros(len(agree), bool)
     for run in set(runs):
-        found |= agree[:, paths(run)].all(axis=1)
+        found |= agree[:, paths(run)[:levels]].all(axis=1)
     found &= agree.sum(axis=1) >= (0.8 - ngram_join.MARGIN) * ngram_join.DRAWS
     assert 1 - found.mean() < 2e-4  # 1e-4 and room for chance
 
 
 def test_texts_that_met_all_others_leave_later_runs(spark, monkeypatch):
-    # The first 40 texts share most words, so their buckets stay large; the others come in pairs.
+    # The first 40 texts share most words, so their buckets are large, but compared as a whole; the others come in pairs.
     shared = " ".join(f"s{i}" for i in range(100))
     texts = [f"{shared} " + " ".join(f"t{i}x{k}" for k in range(5)) for i in range(40)]
     texts += [" ".join(f"p{i // 2}x{k}" for k in range(60)) + f" end{i}" for i in range(60)]
-    later, write = set(), WorkTables.write
+    split, write = {}, WorkTables.write
 
     def record(self, name, df):
         stored = write(self, name, df)
-        if name == "run-8-level-0":
-            later.update(r.id for r in stored.select("id").collect())
+        if "-level-" in name:
+            split[name] = {r.id for r in stored.select("id").collect()}
         return stored
 
     monkeypatch.setattr(WorkTables, "write", record)
     rows = join_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bucket_rows=16).collect()
     assert {r.doc_id: r.n_links for r in rows} == {i: 39 if i < 40 else 1 for i in range(100)}
-    assert later and max(later) < 40
+    assert split == {"run-0-level-0": set(range(100))}
 
 
 def test_later_runs_skip_the_level_that_is_done(spark, monkeypatch):
